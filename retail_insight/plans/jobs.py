@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import eda as eda_ops
 from ..operators import growth as growth_ops
 from ..operators import master as master_ops
 from ..sources.tables import RawTables
@@ -74,3 +75,85 @@ def retention_at_offset(spark: SparkSession, base: str, offset: int = 3, n: int
 
 def cohort_matrix_12(spark: SparkSession, base: str) -> DataFrame:
     return growth_ops.cohort_matrix(growth_ops.cohort_retention(_ranked(RawTables(spark, base))), 12, 12)
+
+
+# --- descriptive reports ----------------------------------------------------
+
+def business_overview(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.business_overview(_master(RawTables(spark, base)))
+
+
+def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.dashboard_kpis(_master(RawTables(spark, base)))
+
+
+def raw_kpis(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return eda_ops.raw_kpis(t.shop_orders, t.customers, t.order_items, t.order_reviews)
+
+
+def order_status_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.order_status_distribution(RawTables(spark, base).shop_orders)
+
+
+def monthly_orders_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.monthly_orders_calendar(_master(RawTables(spark, base)))
+
+
+def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.monthly_trend(_master(RawTables(spark, base)))
+
+
+def top_months(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    return eda_ops.top_months(_master(RawTables(spark, base)), n)
+
+
+def category_line_counts(spark: SparkSession, base: str, n: int = 15) -> DataFrame:
+    t = RawTables(spark, base)
+    return eda_ops.category_line_counts(t.order_items, t.products, t.category_names, n)
+
+
+def category_gmv(spark: SparkSession, base: str, mode: str = "line", n: int = 10) -> DataFrame:
+    t = RawTables(spark, base)
+    return eda_ops.category_gmv(_master(t), t.order_items, t.products, t.category_names, mode, n)
+
+
+def category_price_volume(spark: SparkSession, base: str, min_lines: int = 200, n: int = 15) -> DataFrame:
+    t = RawTables(spark, base)
+    return eda_ops.category_price_volume(_master(t), t.order_items, t.products, t.category_names, min_lines, n)
+
+
+def state_order_counts(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.state_order_counts(_master(RawTables(spark, base)))
+
+
+def payment_type_totals(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.payment_type_totals(RawTables(spark, base).order_payments)
+
+
+def delivery_stats(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.delivery_stats(_master(RawTables(spark, base)))
+
+
+def delivery_days_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.delivery_days_histogram(_master(RawTables(spark, base)))
+
+
+def review_score_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.review_score_distribution(_master(RawTables(spark, base)))
+
+
+def score_by_lateness(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.score_by_lateness(_master(RawTables(spark, base)))
+
+
+def promo_month_comparison(spark: SparkSession, base: str, promo_ym: str = eda_ops.PROMO_MONTH) -> DataFrame:
+    return eda_ops.promo_month_comparison(_master(RawTables(spark, base)), promo_ym)
+
+
+def approx_delivery_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.approx_delivery_quantiles(_master(RawTables(spark, base)))
+
+
+def approx_monthly_persons(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.approx_monthly_persons(_master(RawTables(spark, base)))
