@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import eda as eda_ops
 from ..operators import growth as growth_ops
 from ..operators import master as master_ops
+from ..operators import profile as profile_ops
+from ..operators import rfm as rfm_ops
 from ..sources.tables import RawTables
 
 
@@ -157,3 +159,58 @@ def approx_delivery_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_monthly_persons(spark: SparkSession, base: str) -> DataFrame:
     return eda_ops.approx_monthly_persons(_master(RawTables(spark, base)))
+
+
+# --- RFM segmentation -------------------------------------------------------
+
+def _segments(t: RawTables) -> DataFrame:
+    return rfm_ops.rfm_segments(rfm_ops.rfm_base(_master(t)))
+
+
+def rfm_base(spark: SparkSession, base: str) -> DataFrame:
+    return rfm_ops.rfm_base(_master(RawTables(spark, base)))
+
+
+def rfm_segments(spark: SparkSession, base: str) -> DataFrame:
+    return _segments(RawTables(spark, base))
+
+
+def rfm_cut_points(spark: SparkSession, base: str) -> DataFrame:
+    return rfm_ops.rfm_cut_points(rfm_ops.rfm_base(_master(RawTables(spark, base))))
+
+
+def rfm_classic(spark: SparkSession, base: str) -> DataFrame:
+    return rfm_ops.rfm_classic(rfm_ops.rfm_base(_master(RawTables(spark, base))))
+
+
+def segment_summary(spark: SparkSession, base: str) -> DataFrame:
+    return rfm_ops.segment_summary(_segments(RawTables(spark, base)))
+
+
+def segment_actions(spark: SparkSession, base: str) -> DataFrame:
+    return rfm_ops.segment_actions(rfm_ops.segment_summary(_segments(RawTables(spark, base))))
+
+
+# --- customer profiles ------------------------------------------------------
+
+def customer_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile_ops.customer_profile(_master(RawTables(spark, base)))
+
+
+def customer_top_category(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return profile_ops.customer_top_category(_master(t), t.order_items, t.products, t.category_names)
+
+
+def segment_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    m = _master(t)
+    return profile_ops.segment_profile(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
+                                       t.order_items, t.products, t.category_names)
+
+
+def stage_contrast(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    m = _master(t)
+    return profile_ops.stage_contrast(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
+                                      t.order_items, t.products, t.category_names)
