@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def normal_two_sided(z: float | None) -> float | None:
@@ -45,12 +46,12 @@ def chi2_upper_tail(x: float | None, df: int | None) -> float | None:
     return min(1.0, p + math.exp(-h) * total)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _normal_two_sided_udf(z: pd.Series) -> pd.Series:
     return pd.Series([normal_two_sided(None if pd.isna(v) else float(v)) for v in z], dtype="float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_upper_tail_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     out = []
     for xv, dv in zip(x, df):

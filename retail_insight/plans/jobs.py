@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import eda as eda_ops
 from ..operators import growth as growth_ops
+from ..operators import hypotheses as hyp_ops
 from ..operators import master as master_ops
 from ..operators import profile as profile_ops
 from ..operators import rfm as rfm_ops
+from ..operators import text as text_ops
 from ..sources.tables import RawTables
 
 
@@ -214,3 +216,90 @@ def stage_contrast(spark: SparkSession, base: str) -> DataFrame:
     m = _master(t)
     return profile_ops.stage_contrast(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
                                       t.order_items, t.products, t.category_names)
+
+
+# --- hypothesis tests -------------------------------------------------------
+
+def ontime_vs_late_score_test(spark: SparkSession, base: str) -> DataFrame:
+    return hyp_ops.late_score_test(_master(RawTables(spark, base)))
+
+
+def h6_lateness_score_test(spark: SparkSession, base: str) -> DataFrame:
+    return hyp_ops.lateness_score_link(_master(RawTables(spark, base)))
+
+
+def h2_promo_aov_test(spark: SparkSession, base: str, promo_ym: str = eda_ops.PROMO_MONTH) -> DataFrame:
+    return hyp_ops.promo_aov_test(_master(RawTables(spark, base)), promo_ym)
+
+
+def _h1_metrics(t: RawTables) -> DataFrame:
+    m = _master(t)
+    return hyp_ops.h1_customer_metrics(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
+                                       t.order_items, t.products, t.category_names)
+
+
+def h1_customer_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return _h1_metrics(RawTables(spark, base))
+
+
+def h1_continuous_tests(spark: SparkSession, base: str) -> DataFrame:
+    return hyp_ops.h1_continuous_tests(_h1_metrics(RawTables(spark, base)))
+
+
+def h1_category_state_share(spark: SparkSession, base: str) -> DataFrame:
+    return hyp_ops.h1_category_state_share(_h1_metrics(RawTables(spark, base)))
+
+
+def h1_categorical_tests(spark: SparkSession, base: str) -> DataFrame:
+    return hyp_ops.h1_categorical_tests(hyp_ops.h1_category_state_share(_h1_metrics(RawTables(spark, base))))
+
+
+def h6_first_score_band_repeat(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    m = _master(t)
+    return hyp_ops.first_score_band_repeat(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+
+
+def h6_first_score_alt_bands(spark: SparkSession, base: str) -> DataFrame:
+    m = _master(RawTables(spark, base))
+    return hyp_ops.first_score_alt_bands(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+
+
+def h6_first_late_repeat(spark: SparkSession, base: str) -> DataFrame:
+    m = _master(RawTables(spark, base))
+    return hyp_ops.first_late_repeat(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+
+
+def h6_chain_report(spark: SparkSession, base: str) -> DataFrame:
+    m = _master(RawTables(spark, base))
+    return hyp_ops.experience_chain(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+
+
+def h4_cross_state_late(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return hyp_ops.cross_state_late(_master(t), t.order_items, t.sellers)
+
+
+def h5_late_by_state(spark: SparkSession, base: str, min_n: int = 200, n: int = 5) -> DataFrame:
+    return hyp_ops.late_by_state(_master(RawTables(spark, base)), min_n, n)
+
+
+def h5_late_by_category(spark: SparkSession, base: str, min_n: int = 300, n: int = 5) -> DataFrame:
+    t = RawTables(spark, base)
+    return hyp_ops.late_by_category(_master(t), t.order_items, t.products, t.category_names, min_n, n)
+
+
+def h5_seller_late_stats(spark: SparkSession, base: str, min_n: int = 30) -> DataFrame:
+    t = RawTables(spark, base)
+    return hyp_ops.seller_late_stats(_master(t), t.order_items, min_n)
+
+
+def h5_late_cause(spark: SparkSession, base: str, min_n: int = 30) -> DataFrame:
+    t = RawTables(spark, base)
+    return hyp_ops.late_cause(hyp_ops.seller_late_stats(_master(t), t.order_items, min_n))
+
+
+# --- text -------------------------------------------------------------------
+
+def low_score_top_words(spark: SparkSession, base: str, k: int = 15, min_len: int = 4) -> DataFrame:
+    return text_ops.low_score_top_words(RawTables(spark, base).order_reviews, k, min_len)
