@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.pvalues import chi2_p, normal_two_sided_p
@@ -66,13 +66,15 @@ def chi_square(cells: DataFrame, row_col: str, col_col: str, count_col: str = "n
     ``n, df, chi2, p, v`` with v = Cramer's V = sqrt(chi2 / (n min(R-1, C-1))).
     """
     g = list(group_cols)
-    n = cells.groupBy(*g).agg(F.sum(count_col).alias("_n"),
-                              F.countDistinct(row_col).alias("_R"),
-                              F.countDistinct(col_col).alias("_C"))
-    rt = cells.groupBy(*g, row_col).agg(F.sum(count_col).alias("_rt"))
-    ct = cells.groupBy(*g, col_col).agg(F.sum(count_col).alias("_ct"))
-    j = cells.join(rt, g + [row_col]).join(ct, g + [col_col])
-    j = j.join(n, g) if g else j.crossJoin(n)
+    # contingency tables are small (classes x groups), so totals are windows
+    # over the cells rather than joins of the cells with aggregates of themselves
+    whole, by_row, by_col = Window.partitionBy(*g), Window.partitionBy(*g, row_col), Window.partitionBy(*g, col_col)
+    j = cells.select(
+        *g, row_col, col_col, count_col,
+        F.sum(count_col).over(whole).alias("_n"), F.sum(count_col).over(by_row).alias("_rt"),
+        F.sum(count_col).over(by_col).alias("_ct"),
+        F.size(F.collect_set(row_col).over(whole)).alias("_R"),
+        F.size(F.collect_set(col_col).over(whole)).alias("_C"))
     dof = (F.col("_R") - 1) * (F.col("_C") - 1)
     e = F.try_divide(F.col("_rt").cast("double") * F.col("_ct"), F.col("_n").cast("double"))
     if yates is None:

@@ -1,12 +1,16 @@
 """One function per report, each taking ``(spark, base)``.
 
 ``base`` is the folder holding the raw tables as ``<name>.parquet``.  The
-functions only declare plans; nothing is collected, so the caller decides
-whether to show, write or count the result.
+functions declare plans; nothing is collected, so the caller decides whether
+to show, write or count the result.  Intermediates that one report reads from
+several branches (order master, segments, per-person metrics) are built once
+per call and cut from their lineage with ``materialize``.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import eda as eda_ops
@@ -17,15 +21,49 @@ from ..operators import profile as profile_ops
 from ..operators import rfm as rfm_ops
 from ..operators import text as text_ops
 from ..sources.tables import RawTables
+from .reuse import materialize
+
+
+class Inputs:
+    """Raw tables under one folder plus the derived tables reports share."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.raw = RawTables(spark, base)
+
+    @property
+    def master_plan(self) -> DataFrame:
+        """The order master as a plan, for reports that read it once."""
+        t = self.raw
+        return master_ops.build_orders_master(
+            t.shop_orders, t.customers, t.order_items, t.order_payments, t.order_reviews)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        """The order master, materialised for reports that read it from several branches."""
+        return materialize(self.master_plan)
 
+    @cached_property
+    def rfm_base(self) -> DataFrame:
+        return materialize(rfm_ops.rfm_base(self.master))
 
-def _master(t: RawTables) -> DataFrame:
-    return master_ops.build_orders_master(
-        t.shop_orders, t.customers, t.order_items, t.order_payments, t.order_reviews)
+    @cached_property
+    def segments(self) -> DataFrame:
+        return materialize(rfm_ops.rfm_segments(self.rfm_base))
 
+    @cached_property
+    def ranked(self) -> DataFrame:
+        return growth_ops.order_rank(self.master_plan)
 
-def _ranked(t: RawTables) -> DataFrame:
-    return growth_ops.order_rank(_master(t))
+    @cached_property
+    def top_category(self) -> DataFrame:
+        t = self.raw
+        return profile_ops.customer_top_category(self.master, t.order_items, t.products, t.category_names)
+
+    @cached_property
+    def h1_metrics(self) -> DataFrame:
+        t = self.raw
+        return materialize(hyp_ops.h1_customer_metrics(
+            self.master, self.segments, t.order_items, t.products, t.category_names))
 
 
 # --- order master -----------------------------------------------------------
@@ -43,7 +81,7 @@ def order_review_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_master(spark: SparkSession, base: str) -> DataFrame:
-    return _master(RawTables(spark, base))
+    return Inputs(spark, base).master_plan
 
 
 def clean_products(spark: SparkSession, base: str) -> DataFrame:
@@ -58,37 +96,37 @@ def geolocation_in_box(spark: SparkSession, base: str) -> DataFrame:
 # --- growth and cohorts -----------------------------------------------------
 
 def order_rank(spark: SparkSession, base: str) -> DataFrame:
-    return _ranked(RawTables(spark, base)).drop("total_value")
+    return Inputs(spark, base).ranked.drop("total_value")
 
 
 def growth_decomposition(spark: SparkSession, base: str) -> DataFrame:
-    return growth_ops.growth_decomposition(_ranked(RawTables(spark, base)))
+    return growth_ops.growth_decomposition(Inputs(spark, base).ranked)
 
 
 def growth_totals(spark: SparkSession, base: str) -> DataFrame:
-    return growth_ops.growth_totals(growth_ops.growth_decomposition(_ranked(RawTables(spark, base))))
+    return growth_ops.growth_totals(growth_ops.growth_decomposition(Inputs(spark, base).ranked))
 
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    return growth_ops.cohort_retention(_ranked(RawTables(spark, base)))
+    return growth_ops.cohort_retention(Inputs(spark, base).ranked)
 
 
 def retention_at_offset(spark: SparkSession, base: str, offset: int = 3, n: int = 6) -> DataFrame:
-    return growth_ops.retention_at_offset(growth_ops.cohort_retention(_ranked(RawTables(spark, base))), offset, n)
+    return growth_ops.retention_at_offset(growth_ops.cohort_retention(Inputs(spark, base).ranked), offset, n)
 
 
 def cohort_matrix_12(spark: SparkSession, base: str) -> DataFrame:
-    return growth_ops.cohort_matrix(growth_ops.cohort_retention(_ranked(RawTables(spark, base))), 12, 12)
+    return growth_ops.cohort_matrix(growth_ops.cohort_retention(Inputs(spark, base).ranked), 12, 12)
 
 
 # --- descriptive reports ----------------------------------------------------
 
 def business_overview(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.business_overview(_master(RawTables(spark, base)))
+    return eda_ops.business_overview(Inputs(spark, base).master_plan)
 
 
 def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.dashboard_kpis(_master(RawTables(spark, base)))
+    return eda_ops.dashboard_kpis(Inputs(spark, base).master_plan)
 
 
 def raw_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -101,15 +139,15 @@ def order_status_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_orders_calendar(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.monthly_orders_calendar(_master(RawTables(spark, base)))
+    return eda_ops.monthly_orders_calendar(Inputs(spark, base).master_plan)
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.monthly_trend(_master(RawTables(spark, base)))
+    return eda_ops.monthly_trend(Inputs(spark, base).master_plan)
 
 
 def top_months(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
-    return eda_ops.top_months(_master(RawTables(spark, base)), n)
+    return eda_ops.top_months(Inputs(spark, base).master_plan, n)
 
 
 def category_line_counts(spark: SparkSession, base: str, n: int = 15) -> DataFrame:
@@ -118,17 +156,19 @@ def category_line_counts(spark: SparkSession, base: str, n: int = 15) -> DataFra
 
 
 def category_gmv(spark: SparkSession, base: str, mode: str = "line", n: int = 10) -> DataFrame:
-    t = RawTables(spark, base)
-    return eda_ops.category_gmv(_master(t), t.order_items, t.products, t.category_names, mode, n)
+    i = Inputs(spark, base)
+    t = i.raw
+    return eda_ops.category_gmv(i.master_plan, t.order_items, t.products, t.category_names, mode, n)
 
 
 def category_price_volume(spark: SparkSession, base: str, min_lines: int = 200, n: int = 15) -> DataFrame:
-    t = RawTables(spark, base)
-    return eda_ops.category_price_volume(_master(t), t.order_items, t.products, t.category_names, min_lines, n)
+    i = Inputs(spark, base)
+    t = i.raw
+    return eda_ops.category_price_volume(i.master_plan, t.order_items, t.products, t.category_names, min_lines, n)
 
 
 def state_order_counts(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.state_order_counts(_master(RawTables(spark, base)))
+    return eda_ops.state_order_counts(Inputs(spark, base).master_plan)
 
 
 def payment_type_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -136,167 +176,157 @@ def payment_type_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delivery_stats(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.delivery_stats(_master(RawTables(spark, base)))
+    return eda_ops.delivery_stats(Inputs(spark, base).master)
 
 
 def delivery_days_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.delivery_days_histogram(_master(RawTables(spark, base)))
+    return eda_ops.delivery_days_histogram(Inputs(spark, base).master_plan)
 
 
 def review_score_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.review_score_distribution(_master(RawTables(spark, base)))
+    return eda_ops.review_score_distribution(Inputs(spark, base).master_plan)
 
 
 def score_by_lateness(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.score_by_lateness(_master(RawTables(spark, base)))
+    return eda_ops.score_by_lateness(Inputs(spark, base).master_plan)
 
 
 def promo_month_comparison(spark: SparkSession, base: str, promo_ym: str = eda_ops.PROMO_MONTH) -> DataFrame:
-    return eda_ops.promo_month_comparison(_master(RawTables(spark, base)), promo_ym)
+    return eda_ops.promo_month_comparison(Inputs(spark, base).master, promo_ym)
 
 
 def approx_delivery_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.approx_delivery_quantiles(_master(RawTables(spark, base)))
+    return eda_ops.approx_delivery_quantiles(Inputs(spark, base).master_plan)
 
 
 def approx_monthly_persons(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.approx_monthly_persons(_master(RawTables(spark, base)))
+    return eda_ops.approx_monthly_persons(Inputs(spark, base).master)
 
 
 # --- RFM segmentation -------------------------------------------------------
 
-def _segments(t: RawTables) -> DataFrame:
-    return rfm_ops.rfm_segments(rfm_ops.rfm_base(_master(t)))
-
-
 def rfm_base(spark: SparkSession, base: str) -> DataFrame:
-    return rfm_ops.rfm_base(_master(RawTables(spark, base)))
+    return rfm_ops.rfm_base(Inputs(spark, base).master)
 
 
 def rfm_segments(spark: SparkSession, base: str) -> DataFrame:
-    return _segments(RawTables(spark, base))
+    return rfm_ops.rfm_segments(Inputs(spark, base).rfm_base)
 
 
 def rfm_cut_points(spark: SparkSession, base: str) -> DataFrame:
-    return rfm_ops.rfm_cut_points(rfm_ops.rfm_base(_master(RawTables(spark, base))))
+    return rfm_ops.rfm_cut_points(Inputs(spark, base).rfm_base)
 
 
 def rfm_classic(spark: SparkSession, base: str) -> DataFrame:
-    return rfm_ops.rfm_classic(rfm_ops.rfm_base(_master(RawTables(spark, base))))
+    return rfm_ops.rfm_classic(Inputs(spark, base).rfm_base)
 
 
 def segment_summary(spark: SparkSession, base: str) -> DataFrame:
-    return rfm_ops.segment_summary(_segments(RawTables(spark, base)))
+    return rfm_ops.segment_summary(Inputs(spark, base).segments)
 
 
 def segment_actions(spark: SparkSession, base: str) -> DataFrame:
-    return rfm_ops.segment_actions(rfm_ops.segment_summary(_segments(RawTables(spark, base))))
+    return rfm_ops.segment_actions(rfm_ops.segment_summary(Inputs(spark, base).segments))
 
 
 # --- customer profiles ------------------------------------------------------
 
 def customer_profile(spark: SparkSession, base: str) -> DataFrame:
-    return profile_ops.customer_profile(_master(RawTables(spark, base)))
+    return profile_ops.customer_profile(Inputs(spark, base).master)
 
 
 def customer_top_category(spark: SparkSession, base: str) -> DataFrame:
-    t = RawTables(spark, base)
-    return profile_ops.customer_top_category(_master(t), t.order_items, t.products, t.category_names)
+    i = Inputs(spark, base)
+    t = i.raw
+    return profile_ops.customer_top_category(i.master_plan, t.order_items, t.products, t.category_names)
 
 
 def segment_profile(spark: SparkSession, base: str) -> DataFrame:
-    t = RawTables(spark, base)
-    m = _master(t)
-    return profile_ops.segment_profile(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
-                                       t.order_items, t.products, t.category_names)
+    i = Inputs(spark, base)
+    t = i.raw
+    return profile_ops.segment_profile(i.master, i.segments, t.order_items, t.products, t.category_names)
 
 
 def stage_contrast(spark: SparkSession, base: str) -> DataFrame:
-    t = RawTables(spark, base)
-    m = _master(t)
-    return profile_ops.stage_contrast(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
-                                      t.order_items, t.products, t.category_names)
+    i = Inputs(spark, base)
+    t = i.raw
+    return profile_ops.stage_contrast(i.master, i.segments, t.order_items, t.products, t.category_names)
 
 
 # --- hypothesis tests -------------------------------------------------------
 
 def ontime_vs_late_score_test(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.late_score_test(_master(RawTables(spark, base)))
+    return hyp_ops.late_score_test(Inputs(spark, base).master)
 
 
 def h6_lateness_score_test(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.lateness_score_link(_master(RawTables(spark, base)))
+    return hyp_ops.lateness_score_link(Inputs(spark, base).master)
 
 
 def h2_promo_aov_test(spark: SparkSession, base: str, promo_ym: str = eda_ops.PROMO_MONTH) -> DataFrame:
-    return hyp_ops.promo_aov_test(_master(RawTables(spark, base)), promo_ym)
-
-
-def _h1_metrics(t: RawTables) -> DataFrame:
-    m = _master(t)
-    return hyp_ops.h1_customer_metrics(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)),
-                                       t.order_items, t.products, t.category_names)
+    return hyp_ops.promo_aov_test(Inputs(spark, base).master, promo_ym)
 
 
 def h1_customer_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return _h1_metrics(RawTables(spark, base))
+    return Inputs(spark, base).h1_metrics
 
 
 def h1_continuous_tests(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.h1_continuous_tests(_h1_metrics(RawTables(spark, base)))
+    return hyp_ops.h1_continuous_tests(Inputs(spark, base).h1_metrics)
 
 
 def h1_category_state_share(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.h1_category_state_share(_h1_metrics(RawTables(spark, base)))
+    return hyp_ops.h1_category_state_share(Inputs(spark, base).h1_metrics)
 
 
 def h1_categorical_tests(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.h1_categorical_tests(hyp_ops.h1_category_state_share(_h1_metrics(RawTables(spark, base))))
+    shares = materialize(hyp_ops.h1_category_state_share(Inputs(spark, base).h1_metrics))
+    return hyp_ops.h1_categorical_tests(shares)
 
 
 def h6_first_score_band_repeat(spark: SparkSession, base: str) -> DataFrame:
-    t = RawTables(spark, base)
-    m = _master(t)
-    return hyp_ops.first_score_band_repeat(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+    i = Inputs(spark, base)
+    return hyp_ops.first_score_band_repeat(i.master, i.segments)
 
 
 def h6_first_score_alt_bands(spark: SparkSession, base: str) -> DataFrame:
-    m = _master(RawTables(spark, base))
-    return hyp_ops.first_score_alt_bands(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+    i = Inputs(spark, base)
+    return hyp_ops.first_score_alt_bands(i.master, i.segments)
 
 
 def h6_first_late_repeat(spark: SparkSession, base: str) -> DataFrame:
-    m = _master(RawTables(spark, base))
-    return hyp_ops.first_late_repeat(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+    i = Inputs(spark, base)
+    return hyp_ops.first_late_repeat(i.master, i.segments)
 
 
 def h6_chain_report(spark: SparkSession, base: str) -> DataFrame:
-    m = _master(RawTables(spark, base))
-    return hyp_ops.experience_chain(m, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)))
+    i = Inputs(spark, base)
+    return hyp_ops.experience_chain(i.master, i.segments)
 
 
 def h4_cross_state_late(spark: SparkSession, base: str) -> DataFrame:
-    t = RawTables(spark, base)
-    return hyp_ops.cross_state_late(_master(t), t.order_items, t.sellers)
+    i = Inputs(spark, base)
+    return hyp_ops.cross_state_late(i.master_plan, i.raw.order_items, i.raw.sellers)
 
 
 def h5_late_by_state(spark: SparkSession, base: str, min_n: int = 200, n: int = 5) -> DataFrame:
-    return hyp_ops.late_by_state(_master(RawTables(spark, base)), min_n, n)
+    return hyp_ops.late_by_state(Inputs(spark, base).master_plan, min_n, n)
 
 
 def h5_late_by_category(spark: SparkSession, base: str, min_n: int = 300, n: int = 5) -> DataFrame:
-    t = RawTables(spark, base)
-    return hyp_ops.late_by_category(_master(t), t.order_items, t.products, t.category_names, min_n, n)
+    i = Inputs(spark, base)
+    t = i.raw
+    return hyp_ops.late_by_category(i.master_plan, t.order_items, t.products, t.category_names, min_n, n)
 
 
 def h5_seller_late_stats(spark: SparkSession, base: str, min_n: int = 30) -> DataFrame:
-    t = RawTables(spark, base)
-    return hyp_ops.seller_late_stats(_master(t), t.order_items, min_n)
+    i = Inputs(spark, base)
+    return hyp_ops.seller_late_stats(i.master_plan, i.raw.order_items, min_n)
 
 
 def h5_late_cause(spark: SparkSession, base: str, min_n: int = 30) -> DataFrame:
-    t = RawTables(spark, base)
-    return hyp_ops.late_cause(hyp_ops.seller_late_stats(_master(t), t.order_items, min_n))
+    i = Inputs(spark, base)
+    return hyp_ops.late_cause(materialize(hyp_ops.seller_late_stats(i.master_plan, i.raw.order_items, min_n)))
 
 
 # --- text -------------------------------------------------------------------
