@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_text
+from .master import ORDERS_MASTER_SQL
 from .ordered import running_totals
 
 
@@ -99,12 +100,61 @@ def cohort_matrix(retention: DataFrame, cohorts: int = 12, months: int = 12) ->
                       *[F.col(str(i)).cast("double").alias(f"m{i}") for i in range(months)])
 
 
-ORDER_RANK_SQL_TEMPLATE = """
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+_RANKED_SQL = f"""
 SELECT order_id, customer_unique_id, order_purchase_timestamp,
        CAST(row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS INTEGER) AS order_rank,
-       CASE WHEN row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) = 1
-            THEN 'first_order' ELSE 'repeat_order' END AS order_type,
        strftime(min(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id), '%Y-%m') AS cohort_ym,
        strftime(order_purchase_timestamp, '%Y-%m') AS ym, total_value
-FROM ({master}) m WHERE customer_unique_id IS NOT NULL
+FROM ({ORDERS_MASTER_SQL}) m WHERE customer_unique_id IS NOT NULL
+"""
+
+ORDER_RANK_SQL = f"""
+SELECT order_id, customer_unique_id, order_purchase_timestamp, order_rank,
+       CASE WHEN order_rank = 1 THEN 'first_order' ELSE 'repeat_order' END AS order_type, cohort_ym, ym
+FROM ({_RANKED_SQL}) r
+"""
+
+GROWTH_DECOMPOSITION_SQL = f"""
+SELECT ym, CAST(sum(CASE WHEN order_rank = 1 THEN total_value ELSE 0 END) AS DECIMAL(20,2)) AS first_gmv,
+       CAST(sum(CASE WHEN order_rank > 1 THEN total_value ELSE 0 END) AS DECIMAL(20,2)) AS repeat_gmv,
+       count(*) FILTER (WHERE order_rank = 1) AS new_persons, count(*) FILTER (WHERE order_rank > 1) AS repeat_orders,
+       100.0 * sum(CASE WHEN order_rank = 1 THEN total_value ELSE 0 END)::DOUBLE
+         / nullif(sum(total_value), 0)::DOUBLE AS new_share_pct
+FROM ({_RANKED_SQL}) r GROUP BY ym
+"""
+
+GROWTH_TOTALS_SQL = f"""
+SELECT CAST(sum(first_gmv) AS DECIMAL(20,2)) AS first_gmv, CAST(sum(repeat_gmv) AS DECIMAL(20,2)) AS repeat_gmv,
+       sum(new_persons) AS new_persons, sum(repeat_orders) AS repeat_orders,
+       100.0 * sum(first_gmv)::DOUBLE / (sum(first_gmv) + sum(repeat_gmv))::DOUBLE AS new_share_pct,
+       100 - 100.0 * sum(first_gmv)::DOUBLE / (sum(first_gmv) + sum(repeat_gmv))::DOUBLE AS repeat_gmv_pct
+FROM ({GROWTH_DECOMPOSITION_SQL}) g
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT cohort_ym, ym, count(DISTINCT customer_unique_id) AS active FROM ({_RANKED_SQL}) r GROUP BY 1, 2),
+s AS (SELECT cohort_ym, active AS cohort_size FROM a WHERE cohort_ym = ym)
+SELECT a.cohort_ym, a.ym,
+       CAST(date_diff('month', strptime(a.cohort_ym || '-01', '%Y-%m-%d'), strptime(a.ym || '-01', '%Y-%m-%d')) AS INTEGER) AS month_offset,
+       a.active, s.cohort_size, a.active::DOUBLE / s.cohort_size AS retention
+FROM a LEFT JOIN s USING (cohort_ym)
+"""
+
+RETENTION_AT_OFFSET_SQL = f"""
+WITH c AS ({COHORT_RETENTION_SQL}),
+f AS (SELECT cohort_ym, cohort_size FROM c WHERE month_offset = 0 ORDER BY cohort_ym LIMIT 6)
+SELECT f.cohort_ym, f.cohort_size, coalesce(c.active, 0) AS active, coalesce(c.active, 0)::DOUBLE / f.cohort_size AS retention
+FROM f LEFT JOIN c ON c.cohort_ym = f.cohort_ym AND c.month_offset = 3
+"""
+
+COHORT_MATRIX_12_SQL = f"""
+WITH c AS ({COHORT_RETENTION_SQL}),
+f AS (SELECT cohort_ym, cohort_size FROM c WHERE month_offset = 0 ORDER BY cohort_ym LIMIT 12)
+SELECT f.cohort_ym, f.cohort_size,
+""" + ",\n".join(f"       max(c.retention) FILTER (WHERE c.month_offset = {i}) AS m{i}" for i in range(12)) + """
+FROM f LEFT JOIN c ON c.cohort_ym = f.cohort_ym GROUP BY f.cohort_ym, f.cohort_size
 """

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ..functions.columns import (effect_label_r, effect_label_v, mean_of_flag, month_text, ratio,
                                  right_closed_band, score_band)
 from .eda import PROMO_MONTH
-from .master import product_categories
+from .master import ORDERS_MASTER_SQL, product_categories
 from .ordered import exact_quantiles
 from .profile import customer_top_category, person_metrics
+from .rfm import RFM_BASE_SQL
 from .stats import chi_square, dense_cells, mann_whitney
 
 BAND_ORDER = {"low": 1, "mid": 2, "high": 3}
@@ -331,10 +332,10 @@ def late_cause(seller_stats: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect); ``{master}`` is the order master query.
+# Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
-LATE_BY_STATE_SQL_TEMPLATE = """
+_LATE_BY_STATE_TEMPLATE = """
 SELECT CAST(row_number() OVER (ORDER BY late_pct DESC, customer_state) AS INTEGER) AS rank,
        customer_state, orders, late_pct FROM (
   SELECT customer_state, count(*) AS orders, 100.0 * avg(is_late::INT) AS late_pct
@@ -342,7 +343,7 @@ SELECT CAST(row_number() OVER (ORDER BY late_pct DESC, customer_state) AS INTEGE
 QUALIFY rank <= 5
 """
 
-LATE_BY_CATEGORY_SQL_TEMPLATE = """
+_LATE_BY_CATEGORY_TEMPLATE = """
 WITH f AS (SELECT order_id, arg_min(product_id, (order_item_id, product_id)) AS product_id FROM order_items GROUP BY 1),
 c AS (SELECT coalesce(t.product_category_name_english, 'unknown') AS category, m.is_late
       FROM ({master}) m JOIN f USING (order_id) JOIN products p ON p.product_id = f.product_id
@@ -352,13 +353,13 @@ SELECT CAST(row_number() OVER (ORDER BY late_pct DESC, category) AS INTEGER) AS
 QUALIFY rank <= 5
 """
 
-SELLER_LATE_STATS_SQL_TEMPLATE = """
+_SELLER_LATE_STATS_TEMPLATE = """
 SELECT i.seller_id, count(*) AS lines, 100.0 * avg(m.is_late::INT) AS late_pct,
        avg(m.estimated_days) AS mean_estimated_days, avg(m.delivery_days) AS mean_delivery_days
 FROM order_items i JOIN ({master}) m ON m.order_id = i.order_id GROUP BY 1 HAVING count(*) >= 30
 """
 
-FIRST_SCORE_ALT_BANDS_SQL_TEMPLATE = """
+_FIRST_SCORE_ALT_BANDS_TEMPLATE = """
 WITH f AS (SELECT customer_unique_id, arg_min(review_score, (order_purchase_timestamp, order_id)) AS s
            FROM ({master}) m WHERE customer_unique_id IS NOT NULL GROUP BY 1),
 b AS (SELECT f.*, CASE WHEN s > 0 AND s <= 2 THEN '(0,2]' WHEN s > 2 AND s <= 4 THEN '(2,4]'
@@ -367,3 +368,8 @@ b AS (SELECT f.*, CASE WHEN s > 0 AND s <= 2 THEN '(0,2]' WHEN s > 2 AND s <= 4
       FROM f LEFT JOIN ({base}) r USING (customer_unique_id))
 SELECT band, count(*) AS persons, sum(rep) AS repeaters, avg(rep) AS repeat_rate FROM b WHERE band IS NOT NULL GROUP BY 1
 """
+
+LATE_BY_STATE_SQL = _LATE_BY_STATE_TEMPLATE.format(master=ORDERS_MASTER_SQL)
+LATE_BY_CATEGORY_SQL = _LATE_BY_CATEGORY_TEMPLATE.format(master=ORDERS_MASTER_SQL)
+SELLER_LATE_STATS_SQL = _SELLER_LATE_STATS_TEMPLATE.format(master=ORDERS_MASTER_SQL)
+FIRST_SCORE_ALT_BANDS_SQL = _FIRST_SCORE_ALT_BANDS_TEMPLATE.format(master=ORDERS_MASTER_SQL, base=RFM_BASE_SQL)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import mean_of_flag, ratio
 from .eda import master_lines
+from .master import MASTER_LINES_SQL, ORDERS_MASTER_SQL
 from .ordered import exact_quantiles
 
 def _first_key():
@@ -108,11 +109,10 @@ def stage_contrast(master: DataFrame, segments: DataFrame, items: DataFrame, pro
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect); ``{master}`` is the order master query and
-# ``{lines}`` the valid-order lines with their category.
+# Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
-CUSTOMER_PROFILE_SQL_TEMPLATE = """
+_CUSTOMER_PROFILE_TEMPLATE = """
 SELECT customer_unique_id, quantile_cont(total_value::DOUBLE, 0.5) AS median_value,
        avg(total_value::DOUBLE) AS mean_value, avg(item_count) AS mean_items,
        quantile_cont(installments_max, 0.5) AS median_installments, avg(delivery_days) AS mean_delivery_days,
@@ -121,7 +121,7 @@ SELECT customer_unique_id, quantile_cont(total_value::DOUBLE, 0.5) AS median_val
 FROM ({master}) m WHERE customer_unique_id IS NOT NULL GROUP BY 1
 """
 
-CUSTOMER_TOP_CATEGORY_SQL_TEMPLATE = """
+_CUSTOMER_TOP_CATEGORY_TEMPLATE = """
 WITH pc AS (
   SELECT m.customer_unique_id, l.category, count(*) AS n
   FROM ({lines}) l JOIN ({master}) m ON m.order_id = l.order_id
@@ -130,3 +130,6 @@ SELECT customer_unique_id, arg_min(category, (-n, category)) AS top_category,
        max(n)::DOUBLE / sum(n) AS top_share, count(*) AS n_categories, CAST(sum(n) AS BIGINT) AS lines
 FROM pc GROUP BY 1
 """
+
+CUSTOMER_PROFILE_SQL = _CUSTOMER_PROFILE_TEMPLATE.format(master=ORDERS_MASTER_SQL)
+CUSTOMER_TOP_CATEGORY_SQL = _CUSTOMER_TOP_CATEGORY_TEMPLATE.format(master=ORDERS_MASTER_SQL, lines=MASTER_LINES_SQL)

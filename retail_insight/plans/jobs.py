@@ -18,6 +18,7 @@ from ..operators import growth as growth_ops
 from ..operators import hypotheses as hyp_ops
 from ..operators import master as master_ops
 from ..operators import profile as profile_ops
+from ..operators import quality as quality_ops
 from ..operators import rfm as rfm_ops
 from ..operators import text as text_ops
 from ..sources.tables import RawTables
@@ -333,3 +334,43 @@ def h5_late_cause(spark: SparkSession, base: str, min_n: int = 30) -> DataFrame:
 
 def low_score_top_words(spark: SparkSession, base: str, k: int = 15, min_len: int = 4) -> DataFrame:
     return text_ops.low_score_top_words(RawTables(spark, base).order_reviews, k, min_len)
+
+
+# --- data quality -----------------------------------------------------------
+
+def primary_key_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return quality_ops.primary_key_duplicates({n: t.get(n) for n in quality_ops.PRIMARY_KEYS})
+
+
+def foreign_key_orphans(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    names = {c for c, _, p, _ in quality_ops.FOREIGN_KEYS} | {p for _, _, p, _ in quality_ops.FOREIGN_KEYS}
+    return quality_ops.foreign_key_orphans({n: t.get(n) for n in names})
+
+
+def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return quality_ops.column_profile({n: t.get(n) for n in quality_ops.RAW_SCHEMAS})
+
+
+def key_multiplicity(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    parts = [quality_ops.key_multiplicity(t.order_reviews, "order_reviews", "review_id"),
+             quality_ops.key_multiplicity(t.order_reviews, "order_reviews", "order_id"),
+             quality_ops.key_multiplicity(t.customers, "customers", "customer_unique_id"),
+             quality_ops.key_multiplicity(t.shop_orders, "shop_orders", "customer_id")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def identity_report(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return quality_ops.identity_report(t.shop_orders, t.customers)
+
+
+def cleaning_rule_impact(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    return quality_ops.cleaning_rule_impact(t.shop_orders, t.order_items, t.order_reviews, t.geolocation)
