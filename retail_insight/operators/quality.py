@@ -110,27 +110,32 @@ def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per (table, column): type, nulls, min/median/max for numbers, min/max for timestamps."""
-    parts = []
+    """Per (table, column): type, nulls, min/median/max for numbers, min/max for timestamps.
+
+    Every table is turned into long (table, column, value) rows and the nine
+    long forms are unioned, so the whole profile is one aggregate and one
+    exact-median pass keyed by (table, column) instead of a pipeline per table.
+    """
+    longs = []
     for name, df in tables.items():
         cells = []
         for f in df.schema.fields:
             c = F.col(f.name)
             num = c.cast("double") if isinstance(f.dataType, NUMERIC) else F.lit(None).cast("double")
             ts = c.cast("timestamp_ntz") if isinstance(f.dataType, TIMESTAMPS) else F.lit(None).cast("timestamp_ntz")
-            cells.append(F.struct(F.lit(f.name).alias("column_name"),
+            cells.append(F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                                   F.lit(f.dataType.simpleString()).alias("data_type"),
                                   c.isNull().alias("is_null"), num.alias("num"), ts.alias("ts")))
-        long = df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
-        base = long.groupBy("column_name", "data_type").agg(
-            F.count(F.when(F.col("is_null"), 1)).alias("nulls"),
-            F.min("num").alias("min_value"), F.max("num").alias("max_value"),
-            F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
-        med = exact_quantiles(long, "num", {"median_value": 0.5}, ["column_name"]).drop("n")
-        parts.append(base.join(med, "column_name", "left").select(
-            F.lit(name).alias("table_name"), "column_name", "data_type", "nulls", "min_value",
-            "median_value", "max_value", "min_ts", "max_ts"))
-    return _union(parts)
+        longs.append(df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*"))
+    long = _union(longs)
+    keys = ["table_name", "column_name"]
+    base = long.groupBy(*keys, "data_type").agg(
+        F.count(F.when(F.col("is_null"), 1)).alias("nulls"),
+        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
+        F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
+    med = exact_quantiles(long.where(F.col("num").isNotNull()), "num", {"median_value": 0.5}, keys).drop("n")
+    return base.join(med, keys, "left").select(
+        *keys, "data_type", "nulls", "min_value", "median_value", "max_value", "min_ts", "max_ts")
 
 
 def key_multiplicity(df: DataFrame, table_name: str, key: str, top: int = 5) -> DataFrame:
