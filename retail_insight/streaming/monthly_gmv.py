@@ -1,72 +1,54 @@
 """Running monthly orders and GMV of valid orders from two streams: orders and item lines.
 
-Lines and their order arrive in any order.  Events of both streams are keyed
-by ``order_id`` and kept in per-order state by ``applyInPandasWithState``:
-lines seen before their order wait in state; once the order is known to be
-valid, the order and its lines are emitted as a delta (month, +orders, +gmv),
-and later lines of it are emitted as they come.  Orders that are not valid
-are remembered so their lines are dropped.  Deltas go to an append-only file
-sink; with the checkpoint, a restart resumes from the last committed batch and
-nothing is counted twice.  The monthly result is the sum of the deltas.
+Lines and their order arrive in any order.  Valid orders are joined to their
+lines by a stream-stream inner join on ``order_id``: whichever side comes
+first waits in the join's checkpointed state store (kept in the JVM, no Python
+per order), and each line is emitted once, when both sides are known.  Lines of
+orders that are not valid never find a partner.  Valid orders also count
+themselves, so orders without lines add an order and no GMV.
+
+Each micro-batch is folded to one delta row per month and written to a folder
+named by its batch id, replacing that folder if the batch is replayed after a
+failure; with the checkpoint, a restart resumes from the last committed batch
+and nothing is counted twice.  The monthly result is the sum of the deltas.
+
+Neither table carries an event time that bounds how late a line may follow its
+order, so the join keeps its state without a watermark; a feed that promises
+such a bound would add ``withWatermark`` on both sides and a time-range
+condition to let Spark drop old state.
 """
 
 from __future__ import annotations
 
-import decimal
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import is_valid_order, month_text
 from ..sources.schemas import RAW_SCHEMAS
 
 DELTA_SCHEMA = T.StructType([T.StructField("ym", T.StringType()), T.StructField("orders", T.LongType()),
                              T.StructField("gmv", T.DecimalType(20, 2))])
-STATE_SCHEMA = T.StructType([T.StructField("status", T.StringType()), T.StructField("ym", T.StringType()),
-                             T.StructField("pending", T.DecimalType(20, 2))])
-
-
-def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One event stream: order verdicts ('valid' with month, or 'void') and line values."""
-    o = orders.select("order_id", F.when(is_valid_order(), "valid").otherwise("void").alias("kind"),
-                      month_text("order_purchase_timestamp").alias("ym"),
-                      F.lit(None).cast("decimal(20,2)").alias("value"))
-    i = items.select("order_id", F.lit("line").alias("kind"), F.lit(None).cast("string").alias("ym"),
-                     (F.col("price") + F.col("freight_value")).cast("decimal(20,2)").alias("value"))
-    return o.unionByName(i)
-
-
-def _per_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    status, ym, pending = state.get if state.exists else (None, None, decimal.Decimal("0.00"))
-    pending = pending if pending is not None else decimal.Decimal("0.00")
-    pdf = pd.concat(list(batches), ignore_index=True)
-    lines = sum(pdf.loc[pdf["kind"] == "line", "value"].tolist(), decimal.Decimal("0.00"))
-    orders_delta, gmv_delta = 0, decimal.Decimal("0.00")
-    if status is None:
-        verdict = pdf.loc[pdf["kind"] != "line"]
-        if len(verdict):
-            status = verdict["kind"].iloc[0]
-            if status == "valid":
-                ym = verdict["ym"].iloc[0]
-                orders_delta, gmv_delta = 1, pending + lines
-            pending = decimal.Decimal("0.00")
-        else:
-            pending = pending + lines
-    elif status == "valid":
-        gmv_delta = lines
-    state.update((status, ym, pending))
-    if status == "valid" and (orders_delta or gmv_delta):
-        yield pd.DataFrame({"ym": [ym], "orders": [orders_delta], "gmv": [gmv_delta]})
-
-
-def monthly_gmv_deltas(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Streaming (month, orders, gmv) deltas from an order stream and a line stream."""
-    return (order_events(orders, items).groupBy("order_id")
-            .applyInPandasWithState(_per_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+
+
+def monthly_gmv_events(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One (ym, orders, gmv) row per valid order (1, 0) and per line of a valid order (0, value)."""
+    valid = orders.where(is_valid_order()).select(
+        "order_id", month_text("order_purchase_timestamp").alias("ym"))
+    lines = items.select(F.col("order_id").alias("_line_order"),
+                         (F.col("price") + F.col("freight_value")).cast("decimal(20,2)").alias("value"))
+    joined = valid.join(lines, valid["order_id"] == lines["_line_order"], "inner")
+    order_rows = valid.select("ym", F.lit(1).cast("bigint").alias("orders"),
+                              F.lit(0).cast("decimal(20,2)").alias("gmv"))
+    line_rows = joined.select("ym", F.lit(0).cast("bigint").alias("orders"), F.col("value").alias("gmv"))
+    return order_rows.unionByName(line_rows)
+
+
+def fold_batch(batch: DataFrame) -> DataFrame:
+    """The month deltas of one micro-batch."""
+    return batch.groupBy("ym").agg(F.sum("orders").cast("bigint").alias("orders"),
+                                   F.sum("gmv").cast("decimal(20,2)").alias("gmv"))
 
 
 def run(spark: SparkSession, orders_path: str, items_path: str, out: str,
@@ -75,14 +57,22 @@ def run(spark: SparkSession, orders_path: str, items_path: str, out: str,
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     orders = spark.readStream.schema(RAW_SCHEMAS["shop_orders"]).options(**opts).parquet(orders_path)
     items = spark.readStream.schema(RAW_SCHEMAS["order_items"]).options(**opts).parquet(items_path)
-    q = (monthly_gmv_deltas(orders, items).writeStream.format("parquet")
-         .option("path", f"{out}/deltas").option("checkpointLocation", f"{out}/checkpoint")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fold_batch(batch).write.mode("overwrite").parquet(f"{out}/deltas/batch-{batch_id:012d}")
+
+    q = (monthly_gmv_events(orders, items).writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", f"{out}/checkpoint")
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def result(spark: SparkSession, out: str) -> DataFrame:
     """Monthly orders and GMV: the sum of all committed deltas."""
-    d = spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/deltas")
+    try:
+        d = spark.read.schema(DELTA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{out}/deltas")
+    except AnalysisException:
+        # no batch has committed yet (empty sources)
+        d = spark.createDataFrame([], DELTA_SCHEMA)
     return d.groupBy("ym").agg(F.sum("orders").cast("bigint").alias("orders"),
                                F.sum("gmv").cast("decimal(20,2)").alias("gmv"))
