@@ -100,11 +100,13 @@ def build_orders_master(orders: DataFrame, customers: DataFrame, items: DataFram
 def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with their English category; missing or untranslated names become 'unknown'.
 
-    The translation list is fixed-size (a few dozen names), so it is broadcast.
+    The translation list is small but comes from data, so no broadcast is
+    forced: Spark's size statistics (and adaptive execution at runtime) choose a
+    broadcast join while it fits under the threshold and a shuffle join beyond it.
     """
-    names = F.broadcast(category_names.select(
+    names = category_names.select(
         F.col("product_category_name").alias("_raw_name"),
-        F.col("product_category_name_english").alias("_english")))
+        F.col("product_category_name_english").alias("_english"))
     joined = products.join(names, products["product_category_name"] == names["_raw_name"], "left")
     return joined.select(
         "product_id",
