@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .texts import map_texts
 
 BLANK = "▁"
+MARKS = ".,;:!?#$%&*\"')"
 DEPTH = 16  # characters by which suffixes are sorted; no piece is longer
 
 
@@ -57,7 +58,10 @@ class PieceModel:
         top = codes.copy()
         top[np.arange(DEPTH) >= self.lengths[:, None]] = 0xFFFF
         self.low, self.high = self._keys(codes), self._keys(top)
+        #: Neighbours within any piece; between all other characters every encoding has a border.
+        self.joined = {pair for i in held for pair in zip(self.pieces[i], self.pieces[i][1:])}
         self.fits: dict[int, bool] = {}
+        self.units: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.cached_words = cached_words
 
@@ -125,9 +129,23 @@ class PieceModel:
             lo, hi = np.where(open_ & below, mid + 1, lo), np.where(open_ & ~below, mid, hi)
         return lo
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Add the ids of new words, each with the blank before it, to the cache."""
-        blob = "".join([BLANK + w + "\0" for w in words])
+    def _learn(self, words: list[str]) -> None:
+        """Add new words, each with the blank before it, to the cache; most differ from others only by the marks after them."""
+        parts = []
+        for word in words:
+            core = word.rstrip(MARKS)
+            if 0 < len(core) < len(word) and (core[-1], word[len(core)]) not in self.joined:
+                parts.append((BLANK + core, word[len(core):]))
+            else:
+                parts.append((BLANK + word,))
+        new = list({p for both in parts for p in both} - self.units.keys())
+        for k in range(0, len(new), 1 << 16):
+            self._encode_units(new[k:k + (1 << 16)])
+        self.words.update((w, b"".join([self.units[p] for p in both])) for w, both in zip(words, parts))
+
+    def _encode_units(self, units: list[str]) -> None:
+        """Encode strings that share no piece with what stands around them."""
+        blob = "\0".join([*units, ""])
         unknown = {c: 0 for c in set(blob) - self.codes.keys()}
         points = np.frombuffer(blob.encode("utf-32-le", "surrogatepass"), np.uint32)
         kinds, back = np.unique(points, return_inverse=True)
@@ -147,8 +165,8 @@ class PieceModel:
                     continue
             came[end] = piece
         at, sizes = 0, [len(p) for p in self.pieces]
-        for word in words:
-            begin, at = at, at + len(word) + 2
+        for unit in units:
+            begin, at = at, at + len(unit) + 1
             ids, end = [], at - 1
             while end > begin:
                 piece = came[end]
@@ -158,7 +176,7 @@ class PieceModel:
                 else:
                     ids.append(piece)
                     end -= sizes[piece]
-            self.words[word] = pack(f"={len(ids)}i", *ids[::-1])
+            self.units[unit] = pack(f"={len(ids)}i", *ids[::-1])
         if len(fits) > 1 << 22:
             fits.clear()
 
@@ -167,9 +185,8 @@ class PieceModel:
         split = [t.replace(BLANK, " ").split(" ") if t else [] for t in texts]
         if len(self.words) > self.cached_words:
             self.words.clear()
-        new = list({w for words in split for w in words} - self.words.keys())
-        for k in range(0, len(new), 1 << 16):
-            self._encode_words(new[k:k + (1 << 16)])
+            self.units.clear()
+        self._learn(list({w for words in split for w in words} - self.words.keys()))
         known = self.words
         return [np.frombuffer(b"".join([known[w] for w in words]) if "" not in words else self._with_runs(words), np.int32)
                 for words in split]
