@@ -258,7 +258,7 @@ def score_by_lateness(master: DataFrame) -> DataFrame:
 
 
 def promo_month_comparison(master: DataFrame, promo_ym: str = PROMO_MONTH) -> DataFrame:
-    """The promotion month against all other months."""
+    """The promotion month against all other months; a row for both even if one has no orders."""
     grp = F.when(month_text("order_purchase_timestamp") == promo_ym, "promo").otherwise("normal")
     m = master.withColumn("group", grp).withColumn("_ym", month_text("order_purchase_timestamp"))
     g = m.groupBy("group").agg(
@@ -271,7 +271,9 @@ def promo_month_comparison(master: DataFrame, promo_ym: str = PROMO_MONTH) -> Da
              .groupBy("customer_unique_id").agg(F.min("order_purchase_timestamp").alias("_first"))
              .groupBy(F.when(month_text("_first") == promo_ym, "promo").otherwise("normal").alias("group"))
              .agg(F.count(F.lit(1)).alias("new_persons")))
-    return (g.join(first, "group", "left")
+    groups = master.sparkSession.createDataFrame([("promo",), ("normal",)], "group string")
+    return (groups.join(g, "group", "left").join(first, "group", "left")
+            .na.fill(0, ["months", "orders", "persons"])
             .select("group", "months", "orders", ratio("orders", "months").alias("orders_per_month"),
                     "aov", "late_pct", "avg_score", "persons",
                     F.coalesce("new_persons", F.lit(0)).cast("bigint").alias("new_persons")))
@@ -287,20 +289,32 @@ def approx_delivery_quantiles(master: DataFrame, accuracy: int = 10_000) -> Data
                                                   for i, n in enumerate(("q50", "q90", "q99"))])
 
 
-def approx_monthly_persons(master: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
-    """Distinct persons per month from a HyperLogLog++ sketch; small months are counted exactly.
-
-    Months whose estimate is under ``exact_below`` are recounted exactly: they
-    are small by construction, so the exact pass reads few rows.
+def state_delivery_quantiles_exact(master: DataFrame) -> DataFrame:
+    """Exact delivery-day quantiles per state next to the approximate ones, with the latter's error in ranks."""
+    days = master.where(F.col("delivery_days").isNotNull() & F.col("customer_state").isNotNull()).groupBy(
+        "customer_state", F.col("delivery_days").cast("bigint").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    # one row per state and number of days: small however many orders there are
+    upto = Window.partitionBy("customer_state").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = days.withColumn("last", F.sum("n").over(upto)).withColumn("first", F.col("last") - F.col("n") + 1)
+    wanted = approx_delivery_quantiles(master).select("customer_state", "orders", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("percent"), F.col(f"q{p}").alias("approx_days")) for p in (50, 90, 99)])).alias("q")).select(
+        "customer_state", "orders", "q.*").withColumn("k", F.expr("(percent * orders + 99) div 100"))
+    away = F.greatest(F.col("first") - F.col("k"), F.col("k") - F.col("last"), F.lit(0))
+    return wanted.join(ranked, "customer_state").groupBy("customer_state", "percent", "orders", "approx_days").agg(
+        F.max(F.when(F.col("k").between(F.col("first"), F.col("last")), F.col("day"))).alias("exact_days"),
+        F.max(F.when(F.col("day") == F.col("approx_days"), away / F.col("orders"))).alias("rank_error")).select(
+        "customer_state", "percent", "orders", "exact_days", "approx_days", "rank_error")
+
+
+def approx_monthly_persons(master: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct persons per month from a theta sketch.
+
+    The sketch keeps up to 2**``log_entries`` hashed ids: months with fewer persons are exact, larger ones are
+    estimated within about 1 percent, all in one pass.
     """
-    m = master.withColumn("ym", month_text("order_purchase_timestamp"))
-    approx = m.groupBy("ym").agg(F.count(F.lit(1)).alias("orders"),
-                                 F.approx_count_distinct("customer_unique_id", rsd).alias("_est"))
-    small = approx.where(F.col("_est") < exact_below).select("ym")
-    exact = (m.join(small, "ym", "left_semi").groupBy("ym")
-             .agg(F.countDistinct("customer_unique_id").alias("_exact")))
-    return (approx.join(exact, "ym", "left")
-            .select("ym", "orders", F.coalesce("_exact", "_est").cast("bigint").alias("persons_approx")))
+    persons = F.theta_sketch_estimate(F.theta_sketch_agg("customer_unique_id", log_entries))
+    return (master.groupBy(month_text("order_purchase_timestamp").alias("ym"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(persons, F.lit(0)).cast("bigint").alias("persons_approx")))
 
 
 # ---------------------------------------------------------------------------

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_text
+from ..functions.columns import floor_days, month_text, ratio
 from .master import ORDERS_MASTER_SQL
-from .ordered import running_totals
+from .ordered import exact_quantiles, running_totals
 
 
 def order_rank(master: DataFrame) -> DataFrame:
@@ -100,6 +100,28 @@ def cohort_matrix(retention: DataFrame, cohorts: int = 12, months: int = 12) ->
                       *[F.col(str(i)).cast("double").alias(f"m{i}") for i in range(months)])
 
 
+def repeat_gap_distribution(ranked: DataFrame, width: int = 30) -> DataFrame:
+    """Days between first and second order: persons per bin of ``width`` days, cumulative share, exact quantiles.
+
+    Bin 0 also holds gap 0, so its upper end is the repurchase window.  Empty bins below the longest gap are
+    listed; without any second order there are no rows.
+    """
+    first_two = ranked.where(F.col("order_rank") <= 2).groupBy("customer_unique_id").agg(
+        F.min(F.when(F.col("order_rank") == 1, F.col("order_purchase_timestamp"))).alias("one"),
+        F.min(F.when(F.col("order_rank") == 2, F.col("order_purchase_timestamp"))).alias("two"))
+    gaps = first_two.where(F.col("two").isNotNull()).select(floor_days("two", "one").alias("gap"))
+    bins = gaps.groupBy(F.greatest(F.ceil(F.col("gap") / width) - 1, F.lit(0)).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("persons"))
+    grid = bins.agg(F.max("bin").alias("top")).where("top is not null").select(F.explode(F.sequence(F.lit(0), "top")).alias("bin"))
+    quantiles = exact_quantiles(gaps, "gap", {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9})
+    # one row per bin: a few dozen
+    upto = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (grid.join(bins, "bin", "left").na.fill(0, ["persons"]).withColumn("_upto", F.sum("persons").over(upto))
+            .crossJoin(F.broadcast(quantiles)).select(
+        "bin", F.when(F.col("bin") == 0, 0).otherwise(F.col("bin") * width + 1).cast("int").alias("day_from"),
+        ((F.col("bin") + 1) * width).cast("int").alias("day_to"), "persons", ratio("_upto", "n").alias("cum_share"),
+        "q25", "q50", "q75", "q90"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------

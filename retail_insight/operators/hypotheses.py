@@ -256,6 +256,7 @@ def cross_state_late(master: DataFrame, items: DataFrame, sellers: DataFrame) ->
         F.sum(F.when(F.col("cross"), F.col("_n"))).alias("cross_n"),
         F.sum(F.when(~F.col("cross") & F.col("late"), F.col("_n"))).alias("_sl"),
         F.sum(F.when(F.col("cross") & F.col("late"), F.col("_n"))).alias("_cl"))
+    g = g.na.fill(0)
     cells = (flagged.groupBy("cross", "late").agg(F.sum("_n").alias("n")))
     grid = (flagged.sparkSession.createDataFrame([(a, b) for a in (False, True) for b in (False, True)],
                                                  "cross boolean, late boolean")
@@ -322,11 +323,11 @@ def late_cause(seller_stats: DataFrame) -> DataFrame:
          .crossJoin(exact_quantiles(s, "late", {"cut": 0.9}).select("cut")))
     j = s.crossJoin(F.broadcast(q))
     high = F.col("late") >= F.col("cut")
-    g = j.groupBy("med_est", "med_del", "cut").agg(
+    g = j.agg(
         F.count(F.lit(1)).alias("sellers"), F.count(F.when(high, 1)).alias("high_sellers"),
         F.count(F.when(high & (F.col("est") < F.col("med_est")) & (F.col("dl") <= F.col("med_del")), 1)).alias("_t"),
         F.count(F.when(high & (F.col("dl") > F.col("med_del")), 1)).alias("_s"))
-    return g.select("sellers", "high_sellers", "med_est", "med_del", "cut",
+    return g.crossJoin(F.broadcast(q)).select("sellers", "high_sellers", "med_est", "med_del", "cut",
                     ratio("_t", "high_sellers").alias("tight_promise_share"),
                     ratio("_s", "high_sellers").alias("slow_delivery_share"))
 

@@ -79,7 +79,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float],
 
     Values are first collapsed to (group, value, count), so the ordered part
     scales with the number of distinct values, not rows.  Returns one row per
-    group with ``n`` (non-null values) and one double column per entry of ``probs``.
+    group (one row with ``n`` = 0 and nulls for empty input without groups) with ``n`` (non-null values) and one double column per entry of ``probs``.
     """
     v = F.col(value_col)
     counted = (df.where(v.isNotNull())
@@ -98,7 +98,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float],
         aggs += [F.max(F.when(in_lo, F.col("_v").cast("double"))).alias(f"_lo_{name}"),
                  F.max(F.when(in_hi, F.col("_v").cast("double"))).alias(f"_hi_{name}"),
                  F.first(pos - lo).alias(f"_fr_{name}")]
-    res = joined.groupBy(*group_cols, "n").agg(*aggs)
+    if group_cols:
+        res = joined.groupBy(*group_cols, "n").agg(*aggs)
+    else:
+        res = joined.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *aggs)
     out_cols = [F.col(c) for c in group_cols] + [F.col("n")]
     for name in probs:
         out_cols.append((F.col(f"_lo_{name}") + F.col(f"_fr_{name}") *

@@ -48,7 +48,8 @@ def finish_mann_whitney(agg: DataFrame) -> DataFrame:
     mu = n1 * n2 / 2
     sigma = F.sqrt(n1 * n2 / 12 * ((n + 1) - F.try_divide(F.col("_ties"), n * (n - 1))))
     u_max = F.greatest(F.col("u"), n1 * n2 - F.col("u"))
-    z = F.try_divide(u_max - mu - 0.5, F.when(sigma > 0, sigma))
+    # the continuity correction never carries the statistic past its mean
+    z = F.try_divide(F.greatest(u_max - mu - 0.5, F.lit(0.0)), F.when(sigma > 0, sigma))
     return (agg.withColumn("r", 1 - F.try_divide(2 * F.col("u"), n1 * n2))
             .withColumn("z", z)
             .withColumn("p", normal_two_sided_p(F.col("z")))

@@ -19,7 +19,9 @@ from ..operators import hypotheses as hyp_ops
 from ..operators import master as master_ops
 from ..operators import profile as profile_ops
 from ..operators import quality as quality_ops
+from ..operators import propensity as propensity_ops
 from ..operators import rfm as rfm_ops
+from ..operators import sellers as seller_ops
 from ..operators import text as text_ops
 from ..sources.tables import RawTables
 from .reuse import materialize
@@ -374,3 +376,23 @@ def identity_report(spark: SparkSession, base: str) -> DataFrame:
 def cleaning_rule_impact(spark: SparkSession, base: str) -> DataFrame:
     t = RawTables(spark, base)
     return quality_ops.cleaning_rule_impact(t.shop_orders, t.order_items, t.order_reviews, t.geolocation)
+
+
+def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return seller_ops.seller_scorecard(i.master, i.raw.order_items, i.raw.sellers)
+
+
+def repeat_gap_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return growth_ops.repeat_gap_distribution(materialize(Inputs(spark, base).ranked))
+
+
+def category_repeat_rate(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    t = i.raw
+    return propensity_ops.category_repeat_rate(propensity_ops.first_order_features(
+        i.master, i.segments, t.order_items, t.products, t.category_names))
+
+
+def state_delivery_quantiles_exact(spark: SparkSession, base: str) -> DataFrame:
+    return eda_ops.state_delivery_quantiles_exact(Inputs(spark, base).master)

@@ -7,6 +7,7 @@ read the committed copy of earlier ones instead of recomputing them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from ..operators import quality as quality_ops
 from ..operators import rfm as rfm_ops
 from ..sources.schemas import LOAD_ORDER, RAW_SCHEMAS
 from ..sources.tables import read_raw, table_path
-from ..sources.warehouse import read_current, table_location, warehouse_location, write_version
+from ..sources.warehouse import is_missing, read_current, table_location, warehouse_location, write_version
 
 
 class ValidationFailed(RuntimeError):
@@ -29,7 +30,9 @@ def found_tables(spark: SparkSession, base: str) -> dict[str, DataFrame | None]:
     for name in RAW_SCHEMAS:
         try:
             out[name] = spark.read.parquet(table_path(base, name))
-        except Exception:  # absent table: reported as missing, not raised
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             out[name] = None
     return out
 

@@ -37,9 +37,7 @@ def stream_monthly_gmv(spark: SparkSession, base: str, warehouse: str | None = N
     return monthly_gmv.result(spark, out)
 
 
-def stream_repeat_window(spark: SparkSession, base: str, warehouse: str | None = None,
-                         window_days: int = 30, lateness: str = "800 days") -> DataFrame:
+def stream_repeat_window(spark: SparkSession, base: str, warehouse: str | None = None, window_days: int = 30) -> DataFrame:
     out = _location(spark, base, "repeat_window", warehouse)
-    repeat_window.run(spark, stream_path(base, "shop_orders"), read_raw(spark, base, "customers"), out,
-                      window_days, lateness)
+    repeat_window.run(spark, stream_path(base, "shop_orders"), read_raw(spark, base, "customers"), out)
     return repeat_window.result(spark, out, window_days)

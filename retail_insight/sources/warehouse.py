@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,11 @@ def write_version(df: DataFrame, location: str, partition_by: list[str] | None =
     return {"version": version, "path": path, "rows": rows}
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at the path; any other failure may pass and must not count as that."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def commit_log(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{COMMITS}")
 
@@ -68,8 +74,10 @@ def current_version(spark: SparkSession, location: str) -> dict | None:
     """The latest committed version of a table (one small row from its log), or None."""
     try:
         log = commit_log(spark, location)
-    except Exception:  # no commit yet: the log folder does not exist
-        return None
+    except AnalysisException as error:
+        if is_missing(error):  # no commit yet
+            return None
+        raise
     row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     return row.asDict() if row else None
 

@@ -1,111 +1,86 @@
 """Per new buyer: first purchase, second purchase and the 30-day repurchase window, as a stream.
 
-Valid orders joined to persons arrive in any order with the purchase time as
-event time.  Per person, state keeps the two earliest purchases (time, then
-order id) and the latest purchase seen.  An event-time timeout fires when the
-watermark passes first purchase + window, emitting the closed window.  Each
-change appends a snapshot row with a sequence number to a file sink; the
-result takes each person's latest snapshot, so a restart from the checkpoint
-never double counts.  The lateness allowance should cover the disorder of the
-source; rows later than that are dropped by the watermark.
+Valid orders arrive in any order, however late.  Each micro-batch is folded with
+ordinary aggregates to every person's two earliest purchases and the latest purchase time seen,
+and written to a folder named by its batch id; a batch that is replayed after a failure replaces its
+folder, so a restart from the checkpoint never counts twice.  Two earliest purchases merge
+without loss, so the result is exact for any disorder and needs no watermark and no state
+that grows with time.  Each run ends by merging all folders so far into one, which later results start from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import floor_days, is_valid_order
 from ..sources.schemas import RAW_SCHEMAS
+from ..sources.warehouse import is_missing
 
-DAY_US = 86_400_000_000
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("customer_unique_id", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("first_us", T.LongType()), T.StructField("second_us", T.LongType()),
-    T.StructField("latest_us", T.LongType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("first_us", T.LongType()), T.StructField("first_id", T.StringType()),
-    T.StructField("second_us", T.LongType()), T.StructField("second_id", T.StringType()),
-    T.StructField("latest_us", T.LongType()), T.StructField("seq", T.LongType())])
+PURCHASES = "customer_unique_id string, order_id string, ts timestamp_ntz, latest timestamp_ntz"
 
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid orders with their person and event time (micros since 1970, wall clock)."""
-    o = orders.where(is_valid_order()).select("order_id", "customer_id", "order_purchase_timestamp")
-    j = o.join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
-    us = F.timestamp_diff("MICROSECOND", F.expr(EPOCH), F.col("order_purchase_timestamp"))
-    return j.select("customer_unique_id", "order_id", us.alias("ts_us"),
-                    F.timestamp_micros(us).alias("event_time"))
-
-
-def _make_person_fn(window_days: int):
-    window_us = window_days * DAY_US
-
-    def per_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            first_us, first_id, second_us, second_id, latest_us, seq = state.get
-        else:
-            seen = []
-            if state.exists:
-                first_us, first_id, second_us, second_id, latest_us, seq = state.get
-                seen += [(first_us, first_id)] + ([(second_us, second_id)] if second_us is not None else [])
-            else:
-                latest_us, seq = None, 0
-            pdf = pd.concat(list(batches), ignore_index=True)
-            seen += list(zip(pdf["ts_us"].astype("int64").tolist(), pdf["order_id"].tolist()))
-            seen = sorted(set(seen))[:2]
-            (first_us, first_id) = seen[0]
-            (second_us, second_id) = seen[1] if len(seen) > 1 else (None, None)
-            batch_latest = int(pdf["ts_us"].max())
-            latest_us = batch_latest if latest_us is None else max(latest_us, batch_latest)
-            # closes when the watermark passes the end of the window (event time in ms)
-            state.setTimeoutTimestamp((first_us + window_us) // 1000 + 1)
-        seq += 1
-        state.update((first_us, first_id, second_us, second_id, latest_us, seq))
-        yield pd.DataFrame({"customer_unique_id": [key[0]], "seq": [seq], "first_us": [first_us],
-                            "second_us": [second_us], "latest_us": [latest_us]},
-                           ).astype({"second_us": "Int64"})
-    return per_person
-
-
-def repeat_window_snapshots(orders: DataFrame, customers: DataFrame, window_days: int = 30,
-                            lateness: str = "800 days") -> DataFrame:
-    """Streaming snapshots of each person's first/second purchase as they change or close."""
-    p = purchases(orders, customers).withWatermark("event_time", lateness)
-    return p.groupBy("customer_unique_id").applyInPandasWithState(
-        _make_person_fn(window_days), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def run(spark: SparkSession, orders_path: str, customers: DataFrame, out: str, window_days: int = 30,
-        lateness: str = "800 days", max_files_per_trigger: int | None = None) -> None:
+    """Valid orders of known persons with their purchase time."""
+    valid = orders.where(is_valid_order()).select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("ts"))
+    persons = customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    return valid.join(persons, "customer_id").select("customer_unique_id", "order_id", "ts", F.col("ts").alias("latest"))
+
+
+def two_earliest(rows: DataFrame) -> DataFrame:
+    """Each person's two earliest distinct purchases, and on every row the latest time in ``rows``."""
+    latest = rows.agg(F.max("latest").alias("latest"))
+    place = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("ts", "order_id"))
+    kept = (rows.select("customer_unique_id", "order_id", "ts").distinct()
+            .withColumn("place", place).where(F.col("place") <= 2).drop("place"))
+    return kept.crossJoin(F.broadcast(latest))
+
+
+def _stored(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Folders ``key=<batch id>`` below ``path``; none yet gives no rows."""
+    schema = f"{PURCHASES}, {key} bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def merged(spark: SparkSession, out: str) -> DataFrame:
+    """The last merge together with the batches after it, with column ``batch``."""
+    merges = _stored(spark, f"{out}/merged", "upto")
+    last = merges.agg(F.max("upto")).first()[0]
+    last = -1 if last is None else last
+    new = _stored(spark, f"{out}/batches", "batch").where(F.col("batch") > last)
+    return merges.where(F.col("upto") == last).withColumnRenamed("upto", "batch").unionByName(new)
+
+
+def run(spark: SparkSession, orders_path: str, customers: DataFrame, out: str,
+        max_files_per_trigger: int | None = None) -> None:
     """Process all available orders into ``out`` and stop; rerunning resumes from the checkpoint."""
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     orders = spark.readStream.schema(RAW_SCHEMAS["shop_orders"]).options(**opts).parquet(orders_path)
-    q = (repeat_window_snapshots(orders, customers, window_days, lateness).writeStream.format("parquet")
-         .option("path", f"{out}/snapshots").option("checkpointLocation", f"{out}/checkpoint")
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        two_earliest(batch).write.mode("overwrite").parquet(f"{out}/batches/batch={batch_id}")
 
-def _ntz(us_col: str):
-    return F.expr(f"timestampadd(MICROSECOND, {us_col}, {EPOCH})")
+    query = (purchases(orders, customers).writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = merged(spark, out)
+    newest, folders = rows.agg(F.max("batch"), F.countDistinct("batch")).first()
+    if folders > 1:
+        two_earliest(rows).write.mode("overwrite").parquet(f"{out}/merged/upto={newest}")
 
 
 def result(spark: SparkSession, out: str, window_days: int = 30) -> DataFrame:
-    """Per person: latest snapshot, 30-day repurchase flag and whether the window is closed."""
-    s = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{out}/snapshots")
-    last = s.groupBy("customer_unique_id").agg(F.max_by(F.struct("first_us", "second_us", "latest_us"), "seq").alias("_s"))
-    seen = s.agg(F.max("latest_us").alias("_max_us"))
-    j = last.select("customer_unique_id", "_s.*").crossJoin(F.broadcast(seen)).select(
-        "customer_unique_id", _ntz("first_us").alias("first_ts"), _ntz("second_us").alias("second_ts"),
-        _ntz("_max_us").alias("_max_ts"))
-    rep = F.col("second_ts").isNotNull() & (floor_days("second_ts", "first_ts") <= window_days)
-    return j.select("customer_unique_id", "first_ts", "second_ts", rep.alias("repurchased_30"),
-                    (rep | (floor_days("_max_ts", "first_ts") >= window_days)).alias("closed"))
+    """Per person: first and second purchase, whether the second came within the window, and whether that is closed."""
+    pairs = two_earliest(merged(spark, out)).groupBy("customer_unique_id", "latest").agg(
+        F.array_sort(F.collect_list(F.struct("ts", "order_id"))).alias("p"))
+    found = pairs.select("customer_unique_id", "latest", F.get("p", F.lit(0))["ts"].alias("first_ts"),
+                         F.get("p", F.lit(1))["ts"].alias("second_ts"))
+    again = F.col("second_ts").isNotNull() & (floor_days("second_ts", "first_ts") <= window_days)
+    return found.select("customer_unique_id", "first_ts", "second_ts", again.alias("repurchased_30"),
+                        (again | (floor_days("latest", "first_ts") >= window_days)).alias("closed"))
