@@ -139,14 +139,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", rem
         raise ValueError("remove must be 'document' or 'span'")
 
     @F.udf("string")
-    def cut(value: str, hits) -> str:
+    def cut(value: str | None, hits) -> str | None:
+        if not hits:
+            return value
         raw, at, kept = value.encode(), 0, []
         for hit in hits:
             kept.append(raw[at:max(at, hit["from_byte"])])
             at = max(at, hit["to_byte"])
         return b"".join([*kept, raw[at:]]).decode()
 
-    clean = F.when(F.size("hits") > 0, cut(F.col("row")[text], F.col("hits"))).otherwise(F.col("row")[text])
+    clean = cut(F.col("row")[text], F.col("hits"))
     return found.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
