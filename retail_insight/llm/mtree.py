@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .components import stored
 from .texts import quoted
 
-PAGE = 48
+PAGE = 256
 
 
 class MTree:
@@ -29,11 +29,14 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        norms = (self.vectors.astype(float) ** 2).sum(axis=1)
+        self.ids, self.width = ids[order], vectors.shape[1]
+        norms = (vectors[order].astype(float) ** 2).sum(axis=1)
         self.top = float(norms.max())
+        self.exact = self.top < 2 ** 50  # then doubles hold every score without rounding
+        self.vectors = vectors[order].astype(float) if self.exact else vectors[order]
         lifted = np.column_stack([self.vectors, np.sqrt(np.maximum(self.top - norms, 0))]).astype(float)
-        self.pages: list[tuple] = []  # center, children or None, entries, distance of each entry to the center, radius of each child
+        self.pages: list[tuple] = []
+        # center, None, rows, distance of each to the center, vectors; or center, children, their centers, distances, radii
         self.radius = [0.0]
         self.root = self._build(lifted, np.arange(len(ids)))
 
@@ -41,7 +44,7 @@ class MTree:
         center = lifted[rows].mean(axis=0)
         if len(rows) <= PAGE:
             away = np.linalg.norm(lifted[rows] - center, axis=1)
-            self.pages.append((center, None, rows, away, None))
+            self.pages.append((center, None, rows, away, self.vectors[rows]))
             return len(self.pages) - 1
         count = min(PAGE, -(-len(rows) // (PAGE // 2)))
         pivots = lifted[rows[np.linspace(0, len(rows) - 1, count).astype(int)]]
@@ -59,6 +62,8 @@ class MTree:
     def search(self, query: np.ndarray, k: int, skip: int | None = None) -> list[tuple[int, int]]:
         """The ``k`` best (score, id), larger scores and then smaller ids first, without the id ``skip``."""
         lifted = np.append(query, 0).astype(float)
+        if self.exact and lifted @ lifted < 2 ** 50:
+            query = lifted[:-1]
         length = float(lifted @ lifted) + self.top
         slack = 1e-9 * length + 0.5  # scores are whole numbers
         best: list[tuple[int, int]] = []
@@ -70,10 +75,12 @@ class MTree:
             least = best[0][0] if len(best) == k else -math.inf
             if -most < least:
                 break
-            _, children, entries, away, radii = self.pages[page]
+            _, children, entries, away, radii = self.pages[page]  # on a leaf, radii are the vectors
             if children is None:
-                entries = entries[bound(np.abs(distance - away)) >= least]
-                for score, row in zip((self.vectors[entries] @ query).tolist(), self.ids[entries].tolist()):
+                near = bound(np.abs(distance - away)) >= least
+                scores = (radii if near.all() else radii[near]) @ query
+                good = scores >= least
+                for score, row in zip(scores[good].tolist(), self.ids[entries[near][good]].tolist()):
                     if row != skip and (len(best) < k or (score, -row) > best[0]):
                         (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (score, -row))
                 continue
@@ -82,7 +89,7 @@ class MTree:
             for child, far, most in zip(open_.tolist(), exact.tolist(), bound(exact - radii[open_]).tolist()):
                 if most >= least:
                     heapq.heappush(queue, (-most, children[child], far))
-        return [(score, -row) for score, row in sorted(best, reverse=True)]
+        return [(int(score), -row) for score, row in sorted(best, reverse=True)]
 
 
 def whole_vectors(table: DataFrame, vec_id: str, vector: str, scale: int) -> DataFrame:
@@ -143,7 +150,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, block: int = 20_000
             for batch in batches:
                 for blob in batch.column("tree"):
                     tree = pickle.loads(blob.as_py())
-                    width, out = tree.vectors.shape[1], []
+                    width, out = tree.width, []
                     for name, vector in shared.value:
                         query = np.zeros(width, np.int64)
                         query[:min(width, len(vector))] = vector[:width]
