@@ -63,6 +63,7 @@ class PieceModel:
         self.fits: dict[int, bool] = {}
         self.units: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.again: set[str] = set()
         self.cached_words = cached_words
 
     @staticmethod
@@ -183,10 +184,13 @@ class PieceModel:
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text, as the model's own encoder gives them."""
         split = [t.replace(BLANK, " ").split(" ") if t else [] for t in texts]
-        if len(self.words) > self.cached_words:
-            self.words.clear()
+        distinct = {w for words in split for w in words}
+        self.again |= distinct & self.words.keys()
+        if len(self.words) > self.cached_words:  # keep what has come up more than once
+            self.words = {w: self.words[w] for w in self.again}
+            self.again = set()
             self.units.clear()
-        self._learn(list({w for words in split for w in words} - self.words.keys()))
+        self._learn(list(distinct - self.words.keys()))
         known = self.words
         return [np.frombuffer(b"".join([known[w] for w in words]) if "" not in words else self._with_runs(words), np.int32)
                 for words in split]

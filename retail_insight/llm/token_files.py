@@ -246,6 +246,7 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.again: set[str] = set()
         self.cached_words = cached_words
 
         self.opens = np.array([self.tokenizer.id_to_token(i).startswith("\u0120") for i in range(self.tokenizer.get_vocab_size())])
@@ -268,9 +269,12 @@ class CachedTokenizer:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [re.split(r" (?=\S)", t) if re.search(r" (?!\S)", t) else t.split(" ") for t in texts]
-        if len(self.known) > self.cached_words:
-            self.known.clear()
-        self._learn(list({w for words in split for w in words[1:]} - self.known.keys()))
+        distinct = {w for words in split for w in words[1:]}
+        self.again |= distinct & self.known.keys()
+        if len(self.known) > self.cached_words:  # keep what has come up more than once
+            self.known = {w: self.known[w] for w in self.again}
+            self.again = set()
+        self._learn(list(distinct - self.known.keys()))
         known = self.known
         return [first + b"".join([known[w] for w in words[1:]]) for first, words in zip(self._bytes([w[0] for w in split]), split)]
 
