@@ -94,9 +94,9 @@ class KatzModel:
                 "h", "w", (_discounted(F.col("n"), factors) * F.col("share") / F.col("all")).alias("p")))
 
     def probability(self, grams: DataFrame, order: int) -> DataFrame:
-        """Adds ``p``: the word's probability after its history of ``order`` - 1 words."""
+        """Adds ``p``, the word's probability after its history of ``order`` - 1 words, and ``trained``, its count in training."""
         if order == 1:
-            return grams.join(self.words.select("w", "p"), "w", "left").withColumn("p", F.coalesce("p", F.lit(self.unknown)))
+            return grams.join(self.words.select("w", "p", F.col("n").alias("trained")), "w", "left").withColumn("p", F.coalesce("p", F.lit(self.unknown)))
         shorter = self.probability(grams, order - 1).withColumnRenamed("p", "below")
         h = f"h{order}"
         seen = self.seen[order].select(F.col("h").alias(h), "w", "p")
@@ -112,8 +112,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     grams = text_grams(docs, 2)
     model = KatzModel(text_grams(docs.where(~held_out), 2), 2)
     share = lambda n: F.log10((F.coalesce(n, F.lit(0)) + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
-    known = model.words.select("w", F.col("n").alias("trained"))
-    scored = model.probability(grams, 2).join(known, "w", "left").groupBy("id").agg(
+    scored = model.probability(grams, 2).groupBy("id").agg(
         F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("trained") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("n") * share(F.col("trained"))).alias("base_score"), F.sum(F.col("n") * F.log10("p")).alias("score"))
     return scored.withColumnRenamed("id", "doc_id").select(
