@@ -66,6 +66,6 @@ def test_top_words_letters_only_and_stop_words(spark):
             (1, "ok! muito demora demora"),
             (5, "produto ótimo")]
     df = spark.createDataFrame(rows, "review_score int, review_comment_message string")
-    got = [(r["word"], r["n"]) for r in text.low_score_top_words(df).collect()]
+    got = [(r["word"], r["n"]) for r in text.low_score_top_words(df, stop=["ainda", "muito", "não"]).collect()]
     # "RUIM." and "ruim!!" carry punctuation, so they are dropped, not stripped
     assert got == [("produto", 3), ("chegou", 2), ("demora", 2), ("péssimo", 1)]
