@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from retail_insight.functions.columns import floor_days
 from retail_insight.operators import master, rfm, text
