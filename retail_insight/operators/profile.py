@@ -48,15 +48,48 @@ def customer_profile(master: DataFrame) -> DataFrame:
                     F.col("score").alias("mean_score"), "weekend_share"))
 
 
+def person_categories(master: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Lines per person and category."""
+    lines = master_lines(master, items, products, category_names)
+    person = _persons(master).select("order_id", "customer_unique_id")
+    return lines.join(person, "order_id", "inner").groupBy("customer_unique_id", "category").agg(F.sum("lines").alias("n"))
+
+
+def _top_category():
+    return F.min_by("category", F.struct(-F.col("n"), F.col("category"))).alias("top_category")
+
+
+def held_categories(per_category: DataFrame) -> DataFrame:
+    """Per person: the most bought category and the set of all known ones."""
+    return per_category.groupBy("customer_unique_id").agg(
+        _top_category(), F.collect_set(F.when(F.col("category") != "unknown", F.col("category"))).alias("held"))
+
+
+def next_category_recommendation(held: DataFrame) -> DataFrame:
+    """Per person: the category not yet bought that most buyers of the person's top category also have.
+
+    Pairs are counted per set of categories, and sets are as short as the shop's list of categories.
+    """
+    sets = held.groupBy(F.array_sort("held").alias("held")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = (sets.select("held", "n", F.explode("held").alias("top_category"))
+             .select("top_category", "n", F.explode("held").alias("category"))
+             .groupBy("top_category", "category").agg(F.sum("n").alias("n")))
+    same = F.col("category") == F.col("top_category")
+    ranked = pairs.groupBy("top_category").agg(
+        F.max(F.when(same, F.col("n"))).alias("holders"),
+        F.array_sort(F.collect_list(F.when(~same, F.struct((-F.col("n")).alias("less"), "category")))).alias("others"))
+    best = F.get(F.filter("others", lambda x: ~F.array_contains("held", x["category"])), F.lit(0))
+    return held.join(ranked, "top_category", "left").withColumn("best", best).select(
+        "customer_unique_id", "top_category", F.col("best.category").alias("next_category"),
+        (-F.col("best.less")).alias("both_persons"), ratio(-F.col("best.less"), "holders").alias("confidence"))
+
+
 def customer_top_category(master: DataFrame, items: DataFrame, products: DataFrame,
                           category_names: DataFrame) -> DataFrame:
     """Per person: category with most lines (ties alphabetical), its share, distinct categories, lines."""
-    lines = master_lines(master, items, products, category_names)
-    person = _persons(master).select("order_id", "customer_unique_id")
-    per_cat = (lines.join(person, "order_id", "inner")
-               .groupBy("customer_unique_id", "category").agg(F.sum("lines").alias("n")))
+    per_cat = person_categories(master, items, products, category_names)
     g = per_cat.groupBy("customer_unique_id").agg(
-        F.min_by("category", F.struct(-F.col("n"), F.col("category"))).alias("top_category"),
+        _top_category(),
         F.max("n").alias("_top_n"), F.count(F.lit(1)).alias("n_categories"),
         F.sum("n").alias("lines"))
     return g.select("customer_unique_id", "top_category", ratio("_top_n", "lines").alias("top_share"),
@@ -133,3 +166,16 @@ FROM pc GROUP BY 1
 
 CUSTOMER_PROFILE_SQL = _CUSTOMER_PROFILE_TEMPLATE.format(master=ORDERS_MASTER_SQL)
 CUSTOMER_TOP_CATEGORY_SQL = _CUSTOMER_TOP_CATEGORY_TEMPLATE.format(master=ORDERS_MASTER_SQL, lines=MASTER_LINES_SQL)
+
+NEXT_CATEGORY_RECOMMENDATION_SQL = f"""
+WITH h AS (SELECT DISTINCT m.customer_unique_id AS person, l.category FROM ({MASTER_LINES_SQL}) l JOIN ({ORDERS_MASTER_SQL}) m USING (order_id)
+           WHERE m.customer_unique_id IS NOT NULL AND l.category <> 'unknown'),
+b AS (SELECT x.category AS top_category, y.category AS next_category, count(*) AS n FROM h x JOIN h y USING (person) GROUP BY ALL),
+r AS (SELECT t.customer_unique_id, b.next_category, b.n,
+             b.n / (SELECT n FROM b s WHERE s.top_category = t.top_category AND s.next_category = t.top_category) AS confidence
+      FROM ({CUSTOMER_TOP_CATEGORY_SQL}) t JOIN b USING (top_category)
+      WHERE NOT EXISTS (FROM h WHERE person = t.customer_unique_id AND category = b.next_category)
+      QUALIFY row_number() OVER (PARTITION BY t.customer_unique_id ORDER BY b.n DESC, b.next_category) = 1)
+SELECT t.customer_unique_id, t.top_category, r.next_category, r.n AS both_persons, r.confidence
+FROM ({CUSTOMER_TOP_CATEGORY_SQL}) t LEFT JOIN r USING (customer_unique_id)
+"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import ratio
+from .master import ORDERS_MASTER_SQL
+
 
 def portuguese_stop_words() -> list[str]:
     """Spark's own list of Portuguese function words; needs a running session."""
@@ -51,6 +54,48 @@ def low_score_top_words(reviews: DataFrame, k: int = 15, min_len: int = 4,
     return top_words(low, "review_comment_message", k, min_len, stop)
 
 
+#: Words that tell what a complaint is about.
+COMPLAINT_THEMES = {
+    "product": ("produto", "compra", "pedido"),
+    "delivery": ("recebi", "chegou", "entregue", "entrega", "prazo"),
+    "service": ("contato", "site"),
+}
+
+
+def complaint_themes(reviews: DataFrame, master: DataFrame, themes: Mapping[str, Iterable[str]] = COMPLAINT_THEMES,
+                     max_score: int = 2) -> DataFrame:
+    """Per theme: low-score comments with one of its words, their share, and the late rate of their orders.
+
+    A comment counts for each of its themes, or for 'other' if it has none.  All themes come from one aggregate.
+    """
+    low = (reviews.where((F.col("review_score") <= max_score) & F.col("review_comment_message").isNotNull())
+           .groupBy("review_id", "order_id").agg(F.min("review_comment_message").alias("text")))
+    late = master.groupBy("order_id").agg(F.max("is_late").alias("is_late"))
+    words = F.transform(F.split("text", r"[^\p{L}]+"), F.lower)
+    has = low.join(late, "order_id", "left").select("is_late", words.alias("words")).select(
+        "is_late", *[F.arrays_overlap("words", F.array(*[F.lit(w) for w in about])).alias(name) for name, about in themes.items()])
+    flags = {name: F.col(name) for name in themes}
+    flags["other"] = ~F.greatest(*flags.values()) if len(flags) > 1 else ~next(iter(flags.values()))
+    parts = [F.struct(F.count_if(flag).alias("reviews"), F.avg(F.when(flag, F.col("is_late").cast("int"))).alias("late")).alias(f"_{k}")
+             for k, flag in enumerate(flags.values())]
+    return has.agg(F.count(F.lit(1)).alias("n"), *parts).select("n", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("theme"), F.col(f"_{k}.reviews").alias("reviews"), F.col(f"_{k}.late").alias("late"))
+        for k, name in enumerate(flags)]))).select("theme", "reviews", ratio("reviews", "n").alias("share"), (100 * F.col("late")).alias("late_pct"))
+
+
+COMPLAINT_THEMES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (review_id, order_id) order_id, list_transform(regexp_extract_all(review_comment_message, '\\p{{L}}+'), lambda x: lower(x)) AS w
+           FROM order_reviews WHERE review_score <= 2 AND review_comment_message IS NOT NULL),
+f AS (SELECT order_id, list_has_any(w, ['produto', 'compra', 'pedido']) AS product,
+             list_has_any(w, ['recebi', 'chegou', 'entregue', 'entrega', 'prazo']) AS delivery, list_has_any(w, ['contato', 'site']) AS service FROM r),
+t AS (SELECT 'product' AS theme, order_id FROM f WHERE product UNION ALL SELECT 'delivery', order_id FROM f WHERE delivery
+      UNION ALL SELECT 'service', order_id FROM f WHERE service UNION ALL SELECT 'other', order_id FROM f WHERE NOT (product OR delivery OR service))
+SELECT n.theme, count(t.theme) AS reviews, count(t.theme) / nullif((SELECT count(*) FROM r), 0) AS share, 100.0 * avg(m.is_late::INT) AS late_pct
+FROM (VALUES ('product'), ('delivery'), ('service'), ('other')) n(theme) LEFT JOIN t USING (theme)
+LEFT JOIN (SELECT DISTINCT order_id, is_late FROM ({ORDERS_MASTER_SQL}) x) m USING (order_id) GROUP BY 1
+"""
+
+
 _LOW_SCORE_TOP_WORDS_TEMPLATE = """
 WITH t AS (
   SELECT unnest(regexp_split_to_array(review_comment_message, '[\\s\\x1c-\\x1f]+')) AS token

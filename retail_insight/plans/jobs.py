@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import delivery as delivery_ops
 from ..operators import eda as eda_ops
 from ..operators import growth as growth_ops
 from ..operators import hypotheses as hyp_ops
@@ -396,3 +397,26 @@ def category_repeat_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def state_delivery_quantiles_exact(spark: SparkSession, base: str) -> DataFrame:
     return eda_ops.state_delivery_quantiles_exact(Inputs(spark, base).master)
+
+
+def late_cause_by_lane(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return delivery_ops.late_cause_by_lane(i.master_plan, i.raw.shop_orders, i.raw.order_items, i.raw.sellers)
+
+
+def distance_late_rate(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    t = i.raw
+    return delivery_ops.distance_late_rate(i.master, t.shop_orders, t.customers, t.order_items, t.sellers, t.geolocation)
+
+
+def complaint_themes(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return text_ops.complaint_themes(i.raw.order_reviews, i.master_plan)
+
+
+def next_category_recommendation(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    t = i.raw
+    return profile_ops.next_category_recommendation(materialize(profile_ops.held_categories(
+        profile_ops.person_categories(i.master, t.order_items, t.products, t.category_names))))

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from .schemas import RAW_SCHEMAS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# An empty field is null and a quoted empty one is empty text: the null mark is a character that no export holds.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "nullValue": "", "mode": "PERMISSIVE"}
+               "nullValue": "\x00", "emptyValue": "", "mode": "PERMISSIVE"}
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:

@@ -35,7 +35,7 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -47,18 +47,23 @@ def write_version(df: DataFrame, location: str, partition_by: list[str] | None =
     written files, not from the input plan.
     """
     spark = df.sparkSession
-    version = _new_version()
+    version = new_version()
     path = f"{location}/data-{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = spark.read.parquet(path).count()
+    commit_version(spark, location, version, path, rows, note)
+    return {"version": version, "path": path, "rows": rows}
+
+
+def commit_version(spark: SparkSession, location: str, version: str, path: str, rows: int, note: str | None = None) -> None:
+    """Make the files at ``path`` the current version of the table at ``location``."""
     commit = spark.createDataFrame(
         [(version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)],
         "version string, path string, rows bigint, committed_at timestamp_ntz, note string")
     commit.coalesce(1).write.mode("append").parquet(f"{location}/{COMMITS}")
-    return {"version": version, "path": path, "rows": rows}
 
 
 def is_missing(error: AnalysisException) -> bool:
