@@ -1,7 +1,7 @@
 """Exact n-gram Jaccard join: groups of documents connected by similar shingle sets.
 
-Equal sets are folded into one node first.  PartEnum signatures then bring every
-similar pair into a common bucket; buckets that share nodes form clusters, and
+Equal sets are folded into one node first.  Signatures (PartEnum, or the rarest shingles
+if sets may differ more) then bring every similar pair into a common bucket; buckets that share nodes form clusters, and
 only inside a cluster are the sets themselves compared.  A large cluster is cut into blocks, so no
 task holds more than two blocks, and a task returns a spanning forest instead of all its pairs.
 """
@@ -9,15 +9,20 @@ task holds more than two blocks, and a task returns a spanning forest instead of
 from __future__ import annotations
 
 import itertools
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import connected, stored
-from .texts import SPACED_WORDS, Words, map_texts, mixed, quoted, windows
+from .texts import SPACED_WORDS, Words, map_texts, mixed, quoted, sliced, windows
+
+COUNTER_BITS = 24
 
 
 class PartEnum:
@@ -69,6 +74,50 @@ class PartEnum:
         return np.concatenate(out)
 
 
+class RarestFeatures:
+    """Signatures for sets of 64-bit features: the rarest of each, so many that similar sets share at least one.
+
+    Similar sets have ``percent`` of the larger one in common, so the first common feature in any fixed order is among
+    the first ``100 - percent`` percent of both, and one more.  Rare features first keeps the buckets small; ``counts``
+    only has to be about right.
+    """
+
+    def __init__(self, percent: int, counts: Broadcast):
+        self.percent, self.counts = percent, counts.value
+
+    def signatures(self, features: np.ndarray) -> np.ndarray:
+        order = np.lexsort((features, self.counts[_counter(features)]))
+        return features[order[:len(features) + self.percent * -len(features) // 100 + 1]]
+
+
+def _counter(features: np.ndarray) -> np.ndarray:
+    return (features >> np.uint64(64 - COUNTER_BITS)).view(np.int64)
+
+
+def feature_counts(docs: DataFrame, text: str, n: int) -> np.ndarray:
+    """About how many texts hold each shingle: all shingles share 2 ** ``COUNTER_BITS`` counters, which stop at 255."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.uint8)
+        for part in sliced(batches, "text", 1 << 21):
+            at, more = np.unique(_counter(np.concatenate(shingle_sets(part.column("text").to_pylist(), n))), return_counts=True)
+            counts[at] = np.minimum(counts[at] + more, 255)
+        yield pa.RecordBatch.from_pydict({"counts": [zlib.compress(counts, 1)]})
+
+    def merged(tables: list[bytes]) -> np.ndarray:
+        total = np.zeros(1 << COUNTER_BITS, np.uint8)
+        for table in tables:
+            more = np.frombuffer(zlib.decompress(table), np.uint8)
+            total = np.minimum(total, 255 - more) + more
+        return total
+
+    def merge(table: pa.Table) -> pa.Table:
+        return pa.table({"counts": [zlib.compress(merged(table.column("counts").to_pylist()), 1)]})
+
+    parts = docs.select(F.col(quoted(text)).cast("binary").alias("text")).mapInArrow(count, "counts binary")
+    parts = parts.withColumn("part", F.spark_partition_id() % 16).groupBy("part").applyInArrow(merge, "counts binary")
+    return merged([r["counts"] for r in parts.collect()])
+
+
 def shingle_sets(texts: list[bytes | None], n: int) -> list[np.ndarray]:
     """Distinct ``n``-word shingles of each text as sorted hashes; fewer words make one shingle, no words none."""
     words = Words(texts, SPACED_WORDS)
@@ -109,10 +158,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links reach.  Null texts and texts without words have no shingles and stay alone.  Ids are whole
     numbers and not null; repeated rows get the same answer each.
     """
-    spark = docs.sparkSession
+    # below 90 percent PartEnum's pieces get so small that many are empty, and empty pieces connect all sets
+    counts = docs.sparkSession.sparkContext.broadcast(feature_counts(docs, text, n)) if percent < 90 else None
 
     def make():
-        enum = PartEnum(percent)
+        enum = PartEnum(percent) if counts is None else RarestFeatures(percent, counts)
 
         def work(texts):
             sets = shingle_sets(texts, n)
