@@ -103,8 +103,10 @@ def _search(texts: list[bytes | None], windows: WindowSet):
         change[i + size] -= 1
         items[t] |= names - {None}
     hits = [[] for _ in texts]
-    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+    inside, border = np.cumsum(change) > 0, np.zeros(len(change), bool)
+    border[words.first] = True  # a run never goes on into the next text
+    before = np.concatenate([[False], inside[:-1]])
+    starts, ends = np.flatnonzero(inside & (border | ~before)), np.flatnonzero(before & (border | ~inside))
     text = words.text_of(starts)
     for t, a, b, lo, hi in zip(text.tolist(), (starts - words.first[text]).tolist(), (ends - words.first[text]).tolist(),
                                (words.starts[starts] - words.text_at[text]).tolist(),
