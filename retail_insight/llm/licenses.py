@@ -95,8 +95,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     ``n_base``, ``first_word`` and ``last_word`` give the places of the fixed phrases (words
     count from 0; null without any), ``base_labels`` their labels.  ``labels`` also holds
-    the label of every template of which some block contains ``percent`` of the words.  A block is a line; a line of
-    more than ``block_words`` words gives blocks of that many words which overlap by half.  ``score`` is
+    the label of every template of which some block contains ``percent`` of the words.  Blocks have
+    ``block_words`` words, whatever the line breaks, and overlap by half.  ``score`` is
     the best containment, 1 for a fixed phrase and 0 without any licence.  Null texts have no words.
     """
     frequency = template_frequencies(docs, templates, text)
@@ -116,9 +116,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                         base[t].add(label)
                         labels[t][label] = 1.0
             anchors = index.anchors(words)
-            done = {}
+            done = set()
             for i, t in zip(anchors.tolist(), words.text_of(anchors).tolist()):
-                for lo, hi in _blocks(words, texts[t], i, t, block_words, done):
+                for lo, hi in _blocks(words, i, t, block_words, done):
                     for label, share in index.contained(set(words.run(lo, hi - lo))).items():
                         labels[t][label] = max(labels[t].get(label, 0.0), share)
             return (words.counts(), [len(p) for p in places], [min(p, default=None) for p in places],
@@ -130,23 +130,16 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     return map_texts(docs, make, FIELDS, text, carry).select("row", "found.*")
 
 
-def _blocks(words: Words, text: bytes, i: int, t: int, size: int, done: dict) -> list[tuple[int, int]]:
-    """Word ranges of the blocks that hold word ``i`` and have not been looked at."""
-    start = int(words.text_at[t])
-    at = int(words.starts[i]) - start
-    line = text.rfind(b"\n", 0, at) + 1
-    if (t, line) not in done:
-        end = text.find(b"\n", at)
-        lo = int(np.searchsorted(words.starts, start + line))
-        done[t, line] = lo, int(np.searchsorted(words.starts, start + (len(text) if end < 0 else end)))
-    lo, hi = done[t, line]
+def _blocks(words: Words, i: int, t: int, size: int, done: set[int]) -> list[tuple[int, int]]:
+    """Word ranges of the blocks of text ``t`` that hold word ``i`` and have not been looked at."""
+    lo, hi = int(words.first[t]), int(words.first[t + 1])
     step = size // 2
     first = max(0, (i - lo) // step - 1)
     found = []
-    for k in (first, first + 1):
-        a, b = lo + k * step, min(hi, lo + k * step + size)
-        if a <= i < b and (t, a, b) not in done:
-            done[t, a, b] = True
+    for a in (lo + first * step, lo + (first + 1) * step):
+        b = min(hi, a + size)
+        if a <= i < b and a not in done:
+            done.add(a)
             found.append((a, b))
     return found
 
