@@ -37,6 +37,12 @@ PATTERNS = [
     ("card", rb"(?<![\w\-])\d(?:[ \-]?\d){12,18}(?![\w\-])"),
     ("phone", rb"(?<!\w)(?:(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\) ?\d{3,4}[ .\-]\d{3,4}|\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}|\d{3}([.\-])\d{3}\1\d{4})(?!\w)"),
 ]
+#: Kinds written in groups that other numbers or codes may stand beside: the whole series of groups, and one group.
+SERIES = {"iban": (re.compile(rb"[A-Z0-9]+(?: [A-Z0-9]+)*(?!\w)"), re.compile(rb"[A-Z0-9]+")),
+          "card": (re.compile(rb"\d+(?:[ \-]\d+)*(?![\w\-])"), re.compile(rb"\d+"))}
+LONGEST = 42  # bytes of the longest card number or bank account with its blanks
+#: Card numbers as they are usually printed.
+_PRINTED = re.compile(rb"[2-6](?:\d{12,18}|\d{3}([ \-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))")
 _FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 _DAYS = dt.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
@@ -198,14 +204,20 @@ def _replace(text: bytes | None, rules: list, made: Callable) -> tuple[str | Non
     for kind, rule in rules:
         if b"@" not in text if kind == "email" else not has_digit:
             continue
+        done = 0
         for match in rule.finditer(text):
             lo, hi = match.span("v" if "v" in rule.groupindex else 0)
-            if 0 in free[lo:hi]:
+            if lo < done:
                 continue
-            new = made(kind, text[lo:hi])
-            if new is not None:
-                spans.append((lo, hi, kind, new))
-                free[lo:hi] = bytes(hi - lo)
+            tries = [(lo, hi)]
+            if kind in SERIES and (0 in free[lo:hi] or made(kind, text[lo:hi]) is None):
+                done = SERIES[kind][0].match(text, lo).end()
+                tries = _runs(text, lo, done, kind, rule)
+            for lo, hi in tries:
+                new = None if 0 in free[lo:hi] else made(kind, text[lo:hi])
+                if new is not None:
+                    spans.append((lo, hi, kind, new))
+                    free[lo:hi] = bytes(hi - lo)
     out, at = [], 0
     for lo, hi, _, new in sorted(spans):
         out += [text[at:lo], new]
@@ -213,6 +225,22 @@ def _replace(text: bytes | None, rules: list, made: Callable) -> tuple[str | Non
     return b"".join([*out, text[at:]]).decode("utf-8", "replace"), len(spans), sorted({s[2] for s in spans})
 
 
+def _runs(text: bytes, lo: int, hi: int, kind: str, rule: re.Pattern) -> list[tuple[int, int]]:
+    """Runs of whole groups in a series that have the format of ``kind``, the likeliest first.
+
+    Cards are not printed in groups of one or two digits; without that bound, lists of small numbers would hold many by chance.
+    """
+    groups = [m.span() for m in SERIES[kind][1].finditer(text, lo, hi)]
+    found = []
+    for i, (a, _) in enumerate(groups):
+        for start, b in groups[i:i + LONGEST]:
+            if b - a > LONGEST or kind == "card" and b - start < 3:
+                break
+            if rule.fullmatch(text[a:b]):
+                found.append((a, b))
+    return sorted(found, key=lambda x: (not _PRINTED.fullmatch(text[x[0]:x[1]]), x[0] - x[1], x[0]))
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key from ``spark.retail_insight.pseudonym_key``, or a new random one for this run only."""
     return (spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)).encode()
