@@ -21,10 +21,10 @@ LARGEST = 5  # counts above this are not discounted
 
 
 def text_grams(docs: DataFrame, order: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, w, h2 .. h<order>, n): each text's distinct n-grams by hash, with how often they occur.
+    """(id, row_id, w, h2 .. h<order>, n): each text's distinct n-grams by hash, with how often they occur.
 
     ``h<k>`` stands for the ``k`` - 1 words before ``w``.  Words are parted by white space, A-Z lower-cased; every
-    text, empty and null ones too, ends with one end mark.
+    text, empty and null ones too, ends with one end mark.  ``row_id`` tells rows apart that repeat an id.
     """
     names = ["w"] + [f"h{k}" for k in range(2, order + 1)]
 
@@ -45,7 +45,8 @@ def text_grams(docs: DataFrame, order: int, doc_id: str = "doc_id", text: str =
 
     fields = ", ".join(f"{c}: bigint" for c in [*names, "n"])
     found = map_texts(docs, make, f"grams array<struct<{fields}>>", text, [doc_id])
-    return found.select(F.col("row")[doc_id].alias("id"), F.inline("found.grams"))
+    return found.select(F.col("row")[doc_id].alias("id"), F.monotonically_increasing_id().alias("row_id"), "found.grams").select(
+        "id", "row_id", F.inline("grams"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -112,7 +113,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     grams = text_grams(docs, 2)
     model = KatzModel(text_grams(docs.where(~held_out), 2), 2)
     share = lambda n: F.log10((F.coalesce(n, F.lit(0)) + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
-    scored = model.probability(grams, 2).groupBy("id").agg(
+    scored = model.probability(grams, 2).groupBy("id", "row_id").agg(
         F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("trained") > 0, F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("n") * share(F.col("trained"))).alias("base_score"), F.sum(F.col("n") * F.log10("p")).alias("score"))
     return scored.withColumnRenamed("id", "doc_id").select(
