@@ -12,17 +12,17 @@ aggregates; the rank and chi-square kernels in ``stats`` take it from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (effect_label_r, effect_label_v, mean_of_flag, month_text, ratio,
                                  right_closed_band, score_band)
 from .eda import PROMO_MONTH
 from .master import ORDERS_MASTER_SQL, product_categories
-from .ordered import exact_quantiles
+from .ordered import exact_quantiles, running_totals
 from .profile import customer_top_category, person_metrics
 from .rfm import RFM_BASE_SQL
-from .stats import chi_square, dense_cells, mann_whitney
+from .stats import chi_square, dense_cells, finish_mann_whitney, mann_whitney
 
 BAND_ORDER = {"low": 1, "mid": 2, "high": 3}
 H1_METRICS = ("aov", "first_value", "score", "late_rate", "n_categories")
@@ -101,46 +101,53 @@ def h1_customer_metrics(master: DataFrame, segments: DataFrame, items: DataFrame
                     "top_category", "n_categories"))
 
 
-def h1_continuous_tests(metrics: DataFrame) -> DataFrame:
-    """Mann-Whitney of five person metrics, single (a) versus repeat (b), one row per metric."""
-    long = metrics.select("stage", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in H1_METRICS
-    ])).alias("_m")).select("stage", "_m.metric", "_m.value").where(F.col("value").isNotNull())
-    sample = F.when(F.col("stage") == "single", "a").when(F.col("stage") == "repeat", "b")
-    mw = mann_whitney(long, "value", sample, ["metric"])
-    stats = long.groupBy("metric").agg(
-        F.avg(F.when(F.col("stage") == "single", F.col("value"))).alias("mean_single"),
-        F.avg(F.when(F.col("stage") == "repeat", F.col("value"))).alias("mean_repeat"))
-    med = (exact_quantiles(long, "value", {"m": 0.5}, ["metric", "stage"])
-           .groupBy("metric").agg(F.max(F.when(F.col("stage") == "single", F.col("m"))).alias("median_single"),
-                                  F.max(F.when(F.col("stage") == "repeat", F.col("m"))).alias("median_repeat")))
-    return (mw.join(stats, "metric", "left").join(med, "metric", "left")
+def stage_value_counts(metrics: DataFrame) -> DataFrame:
+    """How many single and repeat buyers have each value of each variable: (variable, number, name, single_n, repeat_n).
+
+    ``number`` holds the values of the five person metrics, ``name`` those of top category and state.  Ranks, medians,
+    means and shares of both stages all follow from this one table.
+    """
+    number = [F.struct(F.lit(m).alias("variable"), F.col(m).cast("double").alias("number"), F.lit(None).cast("string").alias("name"))
+              for m in H1_METRICS]
+    name = [F.struct(F.lit(v).alias("variable"), F.lit(None).cast("double").alias("number"), F.col(v).alias("name")) for v in H1_TOP_CLASSES]
+    return (metrics.where(F.col("stage").isin("single", "repeat")).select("stage", F.inline(F.array(*number, *name)))
+            .where(F.col("number").isNotNull() | F.col("name").isNotNull())
+            .groupBy("variable", "number", "name").agg(F.count_if(F.col("stage") == "single").alias("single_n"),
+                                                       F.count_if(F.col("stage") == "repeat").alias("repeat_n")))
+
+
+def h1_continuous_tests(counts: DataFrame) -> DataFrame:
+    """Mann-Whitney of five person metrics, single (a) versus repeat (b), one row per metric; reads ``stage_value_counts``."""
+    numbers = counts.where(F.col("number").isNotNull()).select(F.col("variable").alias("metric"), "number", "single_n", "repeat_n")
+    totals = numbers.groupBy("metric").agg(F.sum("single_n").alias("n_a"), F.sum("repeat_n").alias("n_b"))
+    ranked = running_totals(numbers, "number", ["single_n", "repeat_n"], ["metric"]).join(totals, "metric")
+    v, a, b, both = F.col("number"), F.col("single_n"), F.col("repeat_n"), (F.col("single_n") + F.col("repeat_n")).cast("double")
+
+    def median(n: str, total: str) -> Column:
+        at = lambda rank: F.max(F.when((F.col(f"cum_{n}") - F.col(n) <= rank) & (rank < F.col(f"cum_{n}")), v))
+        return (at(F.floor((F.col(total) - 1) / 2)) + at(F.ceil((F.col(total) - 1) / 2))) / 2
+
+    sums = ranked.groupBy("metric", "n_a", "n_b").agg(
+        F.sum(a * (F.col("cum_repeat_n") - b / 2.0)).alias("u"), F.sum(both * both * both - both).alias("_ties"),
+        F.try_divide(F.sum(v * a), F.col("n_a")).alias("mean_single"), F.try_divide(F.sum(v * b), F.col("n_b")).alias("mean_repeat"),
+        median("single_n", "n_a").alias("median_single"), median("repeat_n", "n_b").alias("median_repeat"))
+    return (finish_mann_whitney(sums)
             .select("metric", F.col("n_a").cast("bigint").alias("n_single"),
                     F.col("n_b").cast("bigint").alias("n_repeat"), "median_single", "median_repeat",
                     "mean_single", "mean_repeat", "u", "p", "r", effect_label_r("r").alias("effect"),
                     F.when(F.col("r") > 0, "repeat_higher").otherwise("repeat_lower").alias("direction")))
 
 
-def h1_category_state_share(metrics: DataFrame) -> DataFrame:
-    """Counts and shares of top-category and state classes by stage; rare values pooled as 'other'."""
-    long = metrics.select("stage", F.explode(F.array(*[
-        F.struct(F.lit(v).alias("variable"), F.col(v).alias("value")) for v in H1_TOP_CLASSES
-    ])).alias("_v")).select("stage", "_v.variable", "_v.value").where(
-        F.col("value").isNotNull() & F.col("stage").isNotNull())
-    freq = long.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("_c"))
+def h1_category_state_share(counts: DataFrame) -> DataFrame:
+    """Counts and shares of top-category and state classes by stage; rare values pooled as 'other'; reads ``stage_value_counts``."""
+    freq = counts.where(F.col("name").isNotNull()).withColumn("_c", F.col("single_n") + F.col("repeat_n"))
     # one row per distinct category or state: a few dozen rows per variable
-    rank = F.row_number().over(Window.partitionBy("variable").orderBy(F.col("_c").desc(), F.col("value")))
+    rank = F.row_number().over(Window.partitionBy("variable").orderBy(F.col("_c").desc(), F.col("name")))
     limit = F.create_map(*[x for k, v in H1_TOP_CLASSES.items() for x in (F.lit(k), F.lit(v))])
-    kept = freq.withColumn("_r", rank).where(F.col("_r") <= limit[F.col("variable")]).select("variable", "value")
-    classes = kept.select("variable", F.col("value").alias("class")).unionByName(
-        long.select("variable").distinct().withColumn("class", F.lit("other")))
-    tagged = (long.join(kept.withColumn("_k", F.lit(True)), ["variable", "value"], "left")
-              .withColumn("class", F.when(F.col("_k"), F.col("value")).otherwise(F.lit("other"))))
-    cells = dense_cells(tagged, "class", "stage", row_values=classes, col_values=["single", "repeat"],
-                        group_cols=["variable"])
-    wide = cells.groupBy("variable", "class").agg(
-        F.sum(F.when(F.col("stage") == "single", F.col("n"))).alias("single_n"),
-        F.sum(F.when(F.col("stage") == "repeat", F.col("n"))).alias("repeat_n"))
+    pooled = freq.select("variable", F.when(rank <= limit[F.col("variable")], F.col("name")).otherwise("other").alias("class"),
+                         "single_n", "repeat_n")
+    other = freq.select("variable").distinct().select("variable", F.lit("other").alias("class"), F.lit(0).alias("single_n"), F.lit(0).alias("repeat_n"))
+    wide = pooled.unionByName(other).groupBy("variable", "class").agg(F.sum("single_n").alias("single_n"), F.sum("repeat_n").alias("repeat_n"))
     tot = wide.groupBy("variable").agg(F.sum("single_n").alias("_ts"), F.sum("repeat_n").alias("_tr"))
     return (wide.join(tot, "variable")
             .select("variable", "class", F.col("single_n").cast("bigint").alias("single_n"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import mean_of_flag, ratio
 from .eda import master_lines
 from .master import MASTER_LINES_SQL, ORDERS_MASTER_SQL
-from .ordered import exact_quantiles
 
 def _first_key():
     """Order of a person's orders: purchase time, then order id."""
@@ -30,22 +29,22 @@ def person_metrics(master: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("review_score") > 0, F.col("review_score"))).alias("score"),
         F.min_by("customer_state", _first_key()).alias("state"),
         F.avg(F.col("total_value").cast("double")).alias("mean_value"),
+        F.percentile(F.col("total_value").cast("double"), F.lit(0.5)).alias("median_value"),
+        F.percentile(F.col("installments_max").cast("double"), F.lit(0.5)).alias("median_installments"),
         F.avg("item_count").alias("mean_items"),
         mean_of_flag(F.dayofweek("order_purchase_timestamp").isin(1, 7)).alias("weekend_share"))
 
 
+PROFILE = ("median_value", "mean_value", "mean_items", "median_installments", "mean_delivery_days", "on_time_rate", "mean_score", "weekend_share")
+
+
 def customer_profile(master: DataFrame) -> DataFrame:
     """Per person: median/mean order value, mean items, median instalments, delivery, on-time, score, weekend."""
-    m = _persons(master)
-    base = person_metrics(master)
-    # per-person medians: values are collapsed per (person, value) before ordering
-    med_v = exact_quantiles(m, "total_value", {"median_value": 0.5}, ["customer_unique_id"], buckets=1)
-    med_i = exact_quantiles(m, "installments_max", {"median_installments": 0.5}, ["customer_unique_id"], buckets=1)
-    return (base.join(med_v.drop("n"), "customer_unique_id", "left")
-            .join(med_i.drop("n"), "customer_unique_id", "left")
-            .select("customer_unique_id", "median_value", "mean_value", "mean_items", "median_installments",
-                    "mean_delivery_days", (1 - F.col("late_rate")).alias("on_time_rate"),
-                    F.col("score").alias("mean_score"), "weekend_share"))
+    return _profile(master).select("customer_unique_id", *PROFILE)
+
+
+def _profile(master: DataFrame) -> DataFrame:
+    return person_metrics(master).withColumn("on_time_rate", 1 - F.col("late_rate")).withColumnRenamed("score", "mean_score")
 
 
 def person_categories(master: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -107,17 +106,13 @@ def _mode(df: DataFrame, group_cols, value_col: str, out: str) -> DataFrame:
 def segment_profile(master: DataFrame, segments: DataFrame, items: DataFrame, products: DataFrame,
                     category_names: DataFrame) -> DataFrame:
     """Per RFM segment: persons, mean profile metrics, states covered, modal category and state."""
-    prof = customer_profile(master)
     top = customer_top_category(master, items, products, category_names)
-    state = person_metrics(master).select("customer_unique_id", "state")
     p = (segments.select("customer_unique_id", "stage", "segment")
-         .join(prof, "customer_unique_id", "left")
+         .join(_profile(master).select("customer_unique_id", "state", *PROFILE), "customer_unique_id", "left")
          .join(top.select("customer_unique_id", "top_category", "top_share", "n_categories"),
-               "customer_unique_id", "left")
-         .join(state, "customer_unique_id", "left"))
+               "customer_unique_id", "left"))
     keys = ["stage", "segment"]
-    metrics = ["median_value", "mean_value", "mean_items", "median_installments", "mean_delivery_days",
-               "on_time_rate", "mean_score", "weekend_share", "top_share", "n_categories"]
+    metrics = [*PROFILE, "top_share", "n_categories"]
     g = p.groupBy(*keys).agg(F.count(F.lit(1)).alias("persons"),
                              *[F.avg(c).alias(c) for c in metrics],
                              F.countDistinct("state").alias("states"))

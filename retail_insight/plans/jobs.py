@@ -69,6 +69,13 @@ class Inputs:
         return materialize(hyp_ops.h1_customer_metrics(
             self.master, self.segments, t.order_items, t.products, t.category_names))
 
+    @property
+    def h1_counts(self) -> DataFrame:
+        """How many single and repeat buyers have each value of each person metric; the H1 tests read nothing else."""
+        t = self.raw
+        return materialize(hyp_ops.stage_value_counts(hyp_ops.h1_customer_metrics(
+            self.master, self.segments, t.order_items, t.products, t.category_names)))
+
 
 # --- order master -----------------------------------------------------------
 
@@ -276,15 +283,15 @@ def h1_customer_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def h1_continuous_tests(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.h1_continuous_tests(Inputs(spark, base).h1_metrics)
+    return hyp_ops.h1_continuous_tests(Inputs(spark, base).h1_counts)
 
 
 def h1_category_state_share(spark: SparkSession, base: str) -> DataFrame:
-    return hyp_ops.h1_category_state_share(Inputs(spark, base).h1_metrics)
+    return hyp_ops.h1_category_state_share(Inputs(spark, base).h1_counts)
 
 
 def h1_categorical_tests(spark: SparkSession, base: str) -> DataFrame:
-    shares = materialize(hyp_ops.h1_category_state_share(Inputs(spark, base).h1_metrics))
+    shares = materialize(hyp_ops.h1_category_state_share(Inputs(spark, base).h1_counts))
     return hyp_ops.h1_categorical_tests(shares)
 
 

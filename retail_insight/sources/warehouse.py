@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.retail_insight.warehouse"
@@ -77,13 +77,22 @@ def commit_log(spark: SparkSession, location: str) -> DataFrame:
 
 def current_version(spark: SparkSession, location: str) -> dict | None:
     """The latest committed version of a table (one small row from its log), or None."""
+    return _latest(spark, location, F.lit(True))
+
+
+def noted_version(spark: SparkSession, location: str, note: str) -> dict | None:
+    """The latest version that was committed with this note, or None."""
+    return _latest(spark, location, F.col("note") == note)
+
+
+def _latest(spark: SparkSession, location: str, wanted: Column) -> dict | None:
     try:
         log = commit_log(spark, location)
     except AnalysisException as error:
         if is_missing(error):  # no commit yet
             return None
         raise
-    row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+    row = log.where(wanted).orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     return row.asDict() if row else None
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_insight.functions.pvalues import chi2_upper_tail, normal_two_sided
-from retail_insight.operators import eda, propensity, stats
+from retail_insight.operators import eda, ordered, propensity, stats
 from retail_insight.operators.ordered import exact_quantiles, running_totals
 
 
@@ -23,11 +23,10 @@ def _values(seed, n=300, distinct=40):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_exact_quantiles_match_numpy(spark, seed, buckets):
+def test_exact_quantiles_match_numpy(spark, seed):
     rows = _values(seed)
     df = spark.createDataFrame(rows, "id int, g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, "v", {"med": 0.5, "q9": 0.9}, ["g"], buckets=buckets).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", {"med": 0.5, "q9": 0.9}, ["g"]).collect()}
     for g in "xyz":
         vals = [v for _, gg, v in rows if gg == g and v is not None]
         assert got[g]["n"] == len(vals)
@@ -35,6 +34,38 @@ def test_exact_quantiles_match_numpy(spark, seed, buckets):
         assert got[g]["q9"] == pytest.approx(float(np.quantile(vals, 0.9)))
 
 
+def test_quantiles_of_large_groups_sort_only_values_near_the_ranks(spark):
+    """One group is spread out, one has few values, one is constant, one is short and has a null name."""
+    n = 400_000
+    df = spark.range(4 * n, numPartitions=7).select(
+        F.element_at(F.array(F.lit("wide"), F.lit("ties"), F.lit("same"), F.lit(None)), (F.col("id") % 4 + 1).cast("int")).alias("g"),
+        F.when(F.col("id") % 4 == 0, F.pmod(F.xxhash64("id"), F.lit(1_000_003)) ** 2).when(F.col("id") % 4 == 1, F.pmod(F.hash("id"), F.lit(5)))
+        .when(F.col("id") % 4 == 2, 7).when(F.col("id") < 4000, F.col("id")).cast("double").alias("v"))
+    probs = {"low": 0.001, "q1": 0.25, "med": 0.5, "q9": 0.9, "top": 1.0}
+    held = df.where("v is not null").toPandas()
+    for groups, got in ((["g"], exact_quantiles(df, "v", probs, ["g"]).collect()), ([], exact_quantiles(df, "v", probs).collect())):
+        assert len(got) == (4 if groups else 1)
+        for r in got:
+            values = held["v"] if not groups else held["v"][held["g"].isna() if r["g"] is None else held["g"] == r["g"]]
+            assert r["n"] == len(values)
+            assert [r[k] for k in probs] == pytest.approx([float(np.quantile(values, p)) for p in probs.values()])
+
+
+def test_rows_with_one_score_are_ranked_in_many_parts(spark):
+    """Two thirds of all rows share a score; no task may put them in order alone, and ids still break the tie."""
+    df = spark.range(30_000, numPartitions=5).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("id"), F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(99).cast("double").alias("score"),
+        (F.col("id") % 5 == 0).cast("int").alias("label"), F.lit(1).alias("one"))
+    rows = sorted(((-r["score"], r["id"], r["label"]) for r in df.collect()))
+    ranked = {r["id"]: r["cum_one"] for r in running_totals(df, "score", ["one"], tiebreak_cols=["id"], descending=True, buckets=16).collect()}
+    assert ranked == {r[1]: n + 1 for n, r in enumerate(rows)}
+    parts = ordered._cut_ties(ordered._range_buckets(df, "score", [], 16), ["id"], 16).groupBy("_bucket", "_part").count()
+    assert parts.agg(F.max("count")).first()[0] < 4000
+    for r in propensity.topk_capture(df, "id").collect():
+        cut = len(rows) * r["k"] // 100
+        assert (r["cutoff"], r["hits"]) == (cut, sum(x[2] for x in rows[:cut]))
+
+
 def test_running_totals_with_ties_and_tiebreak(spark):
     rows = _values(3)
     df = spark.createDataFrame([(i, g, v if v is not None else -1.0, 1) for i, g, v in rows],
