@@ -1,8 +1,9 @@
 """Exact n-gram Jaccard join: groups of documents connected by similar shingle sets.
 
 Equal sets are folded into one node first.  Signatures (PartEnum, or the rarest shingles
-if sets may differ more) then bring every similar pair into a common bucket; buckets that share nodes form clusters, and
-only inside a cluster are the sets themselves compared.  A large cluster is cut into blocks, so no
+if sets may differ more) then bring every similar pair into a common bucket.  Strangers meet there too, when they share a
+passage; a small bitmap of each set proves for most of them that they differ too much, so that they are not linked.  What
+is linked forms clusters, and only inside a cluster are the sets themselves compared.  Large buckets and clusters are cut into blocks, so no
 task holds more than two blocks, and a task returns a spanning forest instead of all its pairs.
 """
 
@@ -16,13 +17,15 @@ import numpy as np
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected, stored
 from .texts import SPACED_WORDS, Words, map_texts, mixed, quoted, sliced, windows
 
 COUNTER_BITS = 24
+SKETCH_WORDS = 16      # 64-bit words in the bitmap of a set
+BLOCK_SHINGLES = 1 << 21
 
 
 class PartEnum:
@@ -127,6 +130,25 @@ def shingle_sets(texts: list[bytes | None], n: int) -> list[np.ndarray]:
             for lo, hi in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
 
 
+def sketch(features: np.ndarray) -> np.ndarray:
+    """A bitmap in which every feature flips one bit, so two bitmaps differ in no more bits than their sets in features."""
+    odd = np.bincount((mixed(features) >> np.uint64(32)).view(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def likely_forest(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the smallest index it is connected to by pairs that may be similar, judged by size and bitmap."""
+    group = np.arange(len(sizes))
+    for i in range(1, len(sizes)):
+        differing = np.bitwise_count((sketches[:i] ^ sketches[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+        differing = np.maximum(differing, np.abs(sizes[:i] - sizes[i]))
+        labels = np.unique(group[:i][(100 + percent) * differing <= (100 - percent) * (sizes[:i] + sizes[i])])
+        if len(labels):
+            group[np.isin(group, labels)] = labels[0]
+            group[i] = labels[0]
+    return group
+
+
 def forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest index it is connected to by similar pairs."""
     sizes = np.array([len(s) for s in sets])
@@ -167,32 +189,59 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         def work(texts):
             sets = shingle_sets(texts, n)
             keys = [int(mixed(s + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            return [len(s) for s in sets], keys, [enum.signatures(s).view(np.int64) if len(s) else [] for s in sets]
+            return [len(s) for s in sets], keys, [sketch(s) for s in sets], [enum.signatures(s).view(np.int64) if len(s) else [] for s in sets]
 
         return work
 
-    made = stored(map_texts(docs, make, "n bigint, node bigint, signatures array<bigint>", text, [doc_id])
+    made = stored(map_texts(docs, make, "n bigint, node bigint, sketch array<bigint>, signatures array<bigint>", text, [doc_id])
                   .select(F.col("row")[doc_id].cast("long").alias("id"), "found.*"))
     held = made.where("n > 0")
-    nodes = held.groupBy("node").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
-    bucket = Window.partitionBy("signature")
-    stars = (nodes.select("node", F.explode("signatures").alias("signature"))
-             .withColumn("a", F.min("node").over(bucket)).where("a <> node").select("a", F.col("node").alias("b")))
-    clusters = stored(connected(stars))
-    first = stored(held.groupBy("node").agg(F.min("id").alias("id")))
+    nodes = stored(held.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
+                                            F.first("signatures").alias("signatures")))
+    clusters = stored(connected(_candidates(nodes, percent, block)))
+    first = nodes.select("node", "id", "n")
     links = stored(_links(docs.select(F.col(quoted(doc_id)).cast("long").alias("id"), F.col(quoted(text)).alias("text")),
                           clusters, first, n, percent, block))
-    groups = first.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = first.drop("n").join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = stored(groups.join(smallest, "component").select("node", "component_id"))
     return made.join(labels, "node", "left").select(
         F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _candidates(nodes: DataFrame, percent: int, block: int) -> DataFrame:
+    """Edges that connect all nodes which share a signature and may be similar."""
+    signed = nodes.select("node", F.explode("signatures").alias("signature"))
+    buckets = signed.groupBy("signature").agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
+    pairs = buckets.where("size = 2").select("a", "b").distinct().select(
+        F.xxhash64("a", "b").alias("bucket"), F.lit(0).alias("i"), F.lit(0).alias("j"), F.explode(F.array("a", "b")).alias("node"))
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    large = signed.join(buckets.where("size > 2").select("signature", blocks.alias("blocks")), "signature").withColumn(
+        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    large = large.select("signature", "own", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        F.col("signature").alias("bucket"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
+    members = pairs.union(large).join(nodes.select("node", F.struct("node", "n", "sketch").alias("member")), "node")
+    held = members.groupBy("bucket", "i", "j").agg(F.collect_list("member").alias("members"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("members")
+            ends, all_ = np.cumsum([0, *lists.value_lengths().to_pylist()]), lists.flatten()
+            names, sizes = (all_.field(c).to_numpy(zero_copy_only=False) for c in ("node", "n"))
+            sketches = all_.field("sketch").flatten().to_numpy(zero_copy_only=False).reshape(-1, SKETCH_WORDS)
+            to = np.concatenate([lo + likely_forest(sizes[lo:hi], sketches[lo:hi], percent) for lo, hi in zip(ends[:-1], ends[1:])] or [ends[:0]])
+            tied = np.flatnonzero(to != np.arange(len(to)))
+            yield pa.RecordBatch.from_arrays([pa.array(names[tied]), pa.array(names[to[tied]])], ["a", "b"])
+
+    return held.select("members").mapInArrow(link, "a bigint, b bigint")
+
+
 def _links(texts: DataFrame, clusters: DataFrame, first: DataFrame, n: int, percent: int, block: int) -> DataFrame:
     """Edges that connect exactly the nodes which similar pairs within each cluster connect."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = clusters.join(first, "node").join(sizes, "component").withColumn(
+    known = clusters.join(first, "node")
+    sizes = known.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = known.drop("n").join(sizes, "component").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     held = texts.join(members, "id").dropDuplicates(["id"])
 
