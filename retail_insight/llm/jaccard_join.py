@@ -26,6 +26,7 @@ from .texts import SPACED_WORDS, Words, map_texts, mixed, quoted, sliced, window
 COUNTER_BITS = 24
 SKETCH_WORDS = 16      # 64-bit words in the bitmap of a set
 BLOCK_SHINGLES = 1 << 21
+SMALL = 32             # sets in a bucket that is handled together with others
 
 
 class PartEnum:
@@ -213,27 +214,36 @@ def _candidates(nodes: DataFrame, percent: int, block: int) -> DataFrame:
     """Edges that connect all nodes which share a signature and may be similar."""
     signed = nodes.select("node", F.explode("signatures").alias("signature"))
     buckets = signed.groupBy("signature").agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
-    pairs = buckets.where("size = 2").select("a", "b").distinct().select(
-        F.xxhash64("a", "b").alias("bucket"), F.lit(0).alias("i"), F.lit(0).alias("j"), F.explode(F.array("a", "b")).alias("node"))
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    large = signed.join(buckets.where("size > 2").select("signature", blocks.alias("blocks")), "signature").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    large = large.select("signature", "own", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        F.col("signature").alias("bucket"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
-    members = pairs.union(large).join(nodes.select("node", F.struct("node", "n", "sketch").alias("member")), "node")
-    held = members.groupBy("bucket", "i", "j").agg(F.collect_list("member").alias("members"))
+    member = nodes.select("node", F.struct("node", "n", "sketch").alias("member"))
+    pairs = buckets.where("size = 2").select("a", "b").distinct()
+    pairs = pairs.join(member.toDF("a", "one"), "a").join(member.toDF("b", "two"), "b").select(F.array("one", "two").alias("members"))
+    held = signed.join(buckets.where("size > 2").select("signature", "size"), "signature").join(member, "node")
+    small = held.where(F.col("size") <= SMALL).groupBy("signature").agg(F.collect_list("member").alias("members"))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    large = held.where(F.col("size") > SMALL).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    large = large.select("signature", "own", "member.*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "n", "sketch")
+
+    def edges(members: pa.StructArray | pa.Table, ends: np.ndarray) -> dict[str, np.ndarray]:
+        """Edges within each run of members."""
+        column = members.field if isinstance(members, pa.StructArray) else lambda c: members.column(c).combine_chunks()
+        names, sizes = (column(c).to_numpy(zero_copy_only=False) for c in ("node", "n"))
+        sketches = column("sketch").flatten().to_numpy(zero_copy_only=False).reshape(-1, SKETCH_WORDS)
+        to = np.zeros(len(names), np.int64)
+        for lo, hi in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            to[lo:hi] = lo + likely_forest(sizes[lo:hi], sketches[lo:hi], percent)
+        tied = np.flatnonzero(to != np.arange(len(to)))
+        return {"a": names[tied], "b": names[to[tied]]}
+
+    def many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("members")
-            ends, all_ = np.cumsum([0, *lists.value_lengths().to_pylist()]), lists.flatten()
-            names, sizes = (all_.field(c).to_numpy(zero_copy_only=False) for c in ("node", "n"))
-            sketches = all_.field("sketch").flatten().to_numpy(zero_copy_only=False).reshape(-1, SKETCH_WORDS)
-            to = np.concatenate([lo + likely_forest(sizes[lo:hi], sketches[lo:hi], percent) for lo, hi in zip(ends[:-1], ends[1:])] or [ends[:0]])
-            tied = np.flatnonzero(to != np.arange(len(to)))
-            yield pa.RecordBatch.from_arrays([pa.array(names[tied]), pa.array(names[to[tied]])], ["a", "b"])
-
-    return held.select("members").mapInArrow(link, "a bigint, b bigint")
+            yield pa.RecordBatch.from_pydict(edges(lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])))
+
+    fields = "a bigint, b bigint"
+    return pairs.union(small.select("members")).mapInArrow(many, fields).union(
+        large.groupBy("signature", "i", "j").applyInArrow(lambda t: pa.table(edges(t, np.array([0, t.num_rows]))), fields))
 
 
 def _links(texts: DataFrame, clusters: DataFrame, first: DataFrame, n: int, percent: int, block: int) -> DataFrame:

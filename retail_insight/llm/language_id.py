@@ -64,19 +64,20 @@ class CrossParser:
         for byte in range(256):
             if _LETTERS[byte] in known:
                 self.symbol[byte] = known.index(_LETTERS[byte]) + 1
-        tables, self.roots = [], []
+        # an automaton has at most twice as many states as its text has bytes; rows that stay unused take no memory
+        tables, base, self.roots = np.zeros((2 * sum(map(len, texts)) + len(texts), self.width), np.int32), 0, []
         for text in texts:
             moves = suffix_automaton(self.symbol[np.frombuffer(text, np.uint8)].tolist())
-            base = sum(len(t) for t in tables)
             self.roots.append(base * self.width)
-            table = np.zeros((len(moves), self.width), np.int32)
+            table = tables[base:base + len(moves)]
             for state, out in enumerate(moves):
                 for c, to in out.items():
                     table[state, c] = (base + to) * self.width
             start = np.where(table[0] > 0, table[0], base * self.width) | _RESTART
             start[0] = base * self.width
-            tables.append(np.where(table > 0, table, start))
-        self.table = np.concatenate(tables).ravel()
+            np.copyto(table, start, where=table == 0)
+            base += len(moves)
+        self.table = tables.ravel()
         self.cost = np.log2([max(2, len(t)) for t in texts])
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
@@ -112,10 +113,10 @@ def labelled_samples(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     used where shorter ones do not suffice.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = (docs.where(F.col(quoted(lang)).isNotNull()).select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(lang)).alias("lang"))
+    picked = (docs.where(F.col(quoted(lang)).isNotNull() & F.col(quoted(text)).isNotNull()).select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(lang)).alias("lang"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows))
     texts = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).cast("binary").alias("text")).join(
-        F.broadcast(picked), "id").where("text is not null")
+        F.broadcast(picked), "id").where("text is not null").withColumn("text", F.substring("text", 1, size + 1))
     samples: dict[str, bytes] = {}
     for row in sorted(texts.collect(), key=lambda r: (len(r["text"]) > size // 8, r["place"])):
         held = samples.get(row["lang"], b"")

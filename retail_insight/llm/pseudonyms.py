@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import math
 import re
 import secrets
@@ -28,21 +29,30 @@ ROUNDS = 8
 _NAME = rb"[\w.%+\-\x80-\xff]"
 #: Kind and pattern, the more specific first; group ``v``, if there is one, is the part to replace.
 PATTERNS = [
-    ("secret", rb"(?i:token|secret|passwo?r?d|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?P<v>[\w+/.\-]{8,})"),
+    ("secret", rb"(?i:token|secret|passwo?r?d|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}(?:[\"'](?=[^\"'\s]{6,}[\"']))?"
+               rb"(?P<v>(?<=[\"'])[^\"'\s]{6,}(?=[\"'])|[\w+/.\-]{8,})"),
+    ("password", rb"(?i:passwo?r?d)[\"']?\s?[:=]\s?(?P<v>[A-Za-z]{8,})(?![\w ]*\w)"),
+    ("bearer", rb"(?i:bearer)\s{1,3}(?P<v>[\w+/.\-~]{16,}=*)"),
+    ("key", rb"(?<![\w\-])(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abprs]-)(?P<v>[A-Za-z0-9_\-]{16,})(?![\w\-])"),
     ("email", rb"(?<!" + _NAME + rb")" + _NAME + rb"+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}"),
     ("iban", rb"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     ("ip", rb"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"),
+    ("ipv6", rb"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])"),
     ("date", rb"(?<![\w/.\-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/\-]|\.\d)"),
     ("ssn", rb"(?<![\w\-])\d{3}-\d\d-\d{4}(?![\w\-])"),
     ("card", rb"(?<![\w\-])\d(?:[ \-]?\d){12,18}(?![\w\-])"),
-    ("phone", rb"(?<!\w)(?:(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\) ?\d{3,4}[ .\-]\d{3,4}|\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}|\d{3}([.\-])\d{3}\1\d{4})(?!\w)"),
+    ("phone", rb"(?<!\w)(?:(?:\+\d{1,3}[ .\-]?)?\(\d{2,4}\) ?\d{3,4}[ .\-]\d{3,4}|\+\d{1,3}(?:[ .\-]?\d{2,4}){2,5}|\d{3}([.\-])\d{3}\1\d{4}"
+              rb"|(?<!\d )0\d{2,4} \d{3,4} \d{3,4}(?! \d))(?!\w)"),
 ]
+#: What forms say about a password instead of giving one.
+_NOT_SECRET = {b"required", b"incorrect", b"protected", b"protection", b"forgotten", b"unchanged", b"recovery", b"optional", b"accepted", b"rejected"}
 #: Kinds written in groups that other numbers or codes may stand beside: the whole series of groups, and one group.
 SERIES = {"iban": (re.compile(rb"[A-Z0-9]+(?: [A-Z0-9]+)*(?!\w)"), re.compile(rb"[A-Z0-9]+")),
           "card": (re.compile(rb"\d+(?:[ \-]\d+)*(?![\w\-])"), re.compile(rb"\d+"))}
 LONGEST = 42  # bytes of the longest card number or bank account with its blanks
 #: Card numbers as they are usually printed.
 _PRINTED = re.compile(rb"[2-6](?:\d{12,18}|\d{3}([ \-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))")
+_PASSWORD = re.compile(rb"(?i)passw")
 _FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 _DAYS = dt.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
@@ -77,7 +87,7 @@ class Permuter:
     def characters(self, text: bytes, kind: str) -> bytes:
         """Permute the digits and ASCII letters; case, length and all other characters stay."""
         spans = [(48, 10) if 48 <= c <= 57 else (65, 26) if 65 <= c <= 90 else (97, 26) if 97 <= c <= 122 else None for c in text]
-        if re.fullmatch(rb"[0-9a-f]+", text):  # hexadecimal stays hexadecimal
+        if re.fullmatch(rb"[0-9a-f]+", text) and not text.isdigit():  # hexadecimal stays hexadecimal
             return b"%0*x" % (len(text), self.number(int(text, 16), 16 ** len(text), kind))
         value, size = 0, 1
         for c, span in zip(text, spans):
@@ -129,6 +139,20 @@ def _ip(value: bytes, permute: Permuter) -> bytes | None:
     return b".".join(b"%d" % b for b in permute.number(int.from_bytes(parts), 1 << 32, "ip").to_bytes(4))
 
 
+def _ipv6(value: bytes, permute: Permuter) -> bytes | None:
+    """Every group keeps its length and its case, so a shortened address stays one."""
+    try:
+        ipaddress.IPv6Address(value.decode())
+    except ValueError:
+        return None
+    digits = value.replace(b":", b"").lower()
+    if not digits.strip(b"01"):  # the local and the unspecified address name nobody
+        return None
+    made = iter(b"%0*x" % (len(digits), permute.number(int(digits, 16), 16 ** len(digits), "ipv6")))
+    made = bytes(c if c == 58 else next(made) for c in value)
+    return made.upper() if re.search(rb"[A-F]", value) else made
+
+
 def _date(value: bytes, permute: Permuter) -> bytes | None:
     form = {b"-": "%Y-%m-%d", b"/": "%d/%m/%Y", b".": "%d.%m.%Y"}[re.search(rb"\D", value)[0]]
     for layout in (form, "%m/%d/%Y") if "/" in form else (form,):
@@ -171,8 +195,12 @@ def _secret(value: bytes, permute: Permuter) -> bytes | None:
     return permute.characters(value, "secret") if re.search(rb"\d", value) else None
 
 
+def _password(value: bytes, permute: Permuter) -> bytes | None:
+    return permute.characters(value, "secret") if value.lower().strip(b".") not in _NOT_SECRET else None
+
+
 MAKERS: dict[str, Callable[[bytes, Permuter], bytes | None]] = {
-    "secret": _secret, "email": _email, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
+    "secret": _secret, "password": _password, "bearer": _secret, "key": _secret, "ipv6": _ipv6, "email": _email, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -180,7 +208,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", carry: list[st
 
     Numbers that break their format's rule are no personal data and stay, as does
     all other text.  A null text stays null with nothing replaced.  The same ``key`` gives the same
-    pseudonyms in every run; whoever holds it can undo them.
+    pseudonyms in every run; whoever holds it can undo them.  Repeated rows get the same answer each.
     """
     def make():
         permute = Permuter(key)
@@ -198,11 +226,11 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", carry: list[st
 def _replace(text: bytes | None, rules: list, made: Callable) -> tuple[str | None, int, list[str]]:
     if text is None:
         return None, 0, []
-    has_digit = re.search(rb"\d", text) is not None
+    has_digit, has_word = re.search(rb"\d", text) is not None, _PASSWORD.search(text) is not None
     spans: list[tuple[int, int, str, bytes]] = []
-    free = bytearray(b"\x01") * (len(text) if has_digit or b"@" in text else 0)
+    free = bytearray(b"\x01") * (len(text) if has_digit or has_word or b"@" in text else 0)
     for kind, rule in rules:
-        if b"@" not in text if kind == "email" else not has_digit:
+        if b"@" not in text if kind == "email" else not has_word if kind == "password" else not has_digit:
             continue
         done = 0
         for match in rule.finditer(text):
