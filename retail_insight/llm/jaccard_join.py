@@ -197,10 +197,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     made = stored(map_texts(docs, make, "n bigint, node bigint, sketch array<bigint>, signatures array<bigint>", text, [doc_id])
                   .select(F.col("row")[doc_id].cast("long").alias("id"), "found.*"))
     held = made.where("n > 0")
-    nodes = stored(held.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
-                                            F.first("signatures").alias("signatures")))
+    first = stored(held.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n")))
+    nodes = held.join(first.select("node", "id"), ["node", "id"])
     clusters = stored(connected(_candidates(nodes, percent, block)))
-    first = nodes.select("node", "id", "n")
     links = stored(_links(docs.select(F.col(quoted(doc_id)).cast("long").alias("id"), F.col(quoted(text)).alias("text")),
                           clusters, first, n, percent, block))
     groups = first.drop("n").join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -212,7 +211,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _candidates(nodes: DataFrame, percent: int, block: int) -> DataFrame:
     """Edges that connect all nodes which share a signature and may be similar."""
-    signed = nodes.select("node", F.explode("signatures").alias("signature"))
+    # dealt once; both the buckets and their members are read from this exchange
+    signed = nodes.select("node", F.explode("signatures").alias("signature")).repartition("signature")
     buckets = signed.groupBy("signature").agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
     member = nodes.select("node", F.struct("node", "n", "sketch").alias("member"))
     pairs = buckets.where("size = 2").select("a", "b").distinct()
@@ -251,8 +251,8 @@ def _links(texts: DataFrame, clusters: DataFrame, first: DataFrame, n: int, perc
     known = clusters.join(first, "node")
     sizes = known.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = known.drop("n").join(sizes, "component").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    members = stored(known.drop("n").join(sizes, "component").withColumn(
+        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))  # texts outside all clusters need not be moved
     held = texts.join(members, "id").dropDuplicates(["id"])
 
     def make():
