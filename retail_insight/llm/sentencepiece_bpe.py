@@ -234,7 +234,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", carry: list[st
 
         return work
 
-    return map_texts(docs, make, "ids array<int>, exact boolean", text, carry).select("row", "found.*")
+    return map_texts(docs, make, "ids array<int>, exact boolean", text, carry, slice_bytes=1 << 21).select("row", "found.*")
 
 
 def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", into: str = "text") -> DataFrame:

@@ -30,7 +30,7 @@ def quoted(name: str) -> str:
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable], fields: str, text: str | Column = "text",
-              carry: list[str] | None = None, slice_bytes: int = 1 << 21) -> DataFrame:
+              carry: list[str] | None = None, slice_bytes: int = 1 << 20) -> DataFrame:
     """Compute columns from whole texts; returns ``row`` (the carried columns) and ``found`` (``fields``).
 
     ``make`` runs once per task and returns a function from a list of texts
@@ -79,7 +79,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
         with np.errstate(over="ignore"):
             up, down = (np.concatenate([[np.uint64(1)], np.full(size - 1, x, np.uint64)]).cumprod(dtype=np.uint64)
                         for x in (_BASE, inverse))
-        if size > 1 << 23:  # for one very long text only
+        if size > 1 << 21:  # for one very long text only
             return up, down
         _powers.update(size=size, tables=(up, down))
     return _powers["tables"]
