@@ -63,9 +63,14 @@ def _month_offset(from_ym: str, to_ym: str):
     return (F.year(b) * 12 + F.month(b) - F.year(a) * 12 - F.month(a)).cast("int")
 
 
-def cohort_retention(ranked: DataFrame) -> DataFrame:
-    """Long cohort matrix: active persons per (cohort month, month) and retention to cohort size."""
-    active = ranked.groupBy("cohort_ym", "ym").agg(F.countDistinct("customer_unique_id").alias("active"))
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Long cohort matrix: active persons per (cohort month, month) and retention to cohort size.
+
+    Each person is folded to the first month and the set of active months, so orders are shuffled once, by person.
+    """
+    persons = orders.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
+        month_text(F.min("order_purchase_timestamp")).alias("cohort_ym"), F.collect_set(month_text("order_purchase_timestamp")).alias("months"))
+    active = persons.select("cohort_ym", F.explode("months").alias("ym")).groupBy("cohort_ym", "ym").agg(F.count(F.lit(1)).alias("active"))
     size = active.where(F.col("cohort_ym") == F.col("ym")).select(
         "cohort_ym", F.col("active").alias("cohort_size"))
     return (active.join(size, "cohort_ym", "left")

@@ -71,22 +71,25 @@ def all_ok(report: DataFrame) -> bool:
 
 
 def primary_key_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and declared key: rows, distinct keys, surplus rows, exact repeats, repeated keys."""
+    """Per table and declared key: rows, distinct keys, surplus rows, exact repeats, repeated keys.
+
+    Rows travel as their key and a 96-bit fingerprint of all columns, so long texts are never shuffled.
+    """
     parts = []
     for name, keys in PRIMARY_KEYS.items():
         df = tables[name]
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        k = per_key.agg(F.count(F.lit(1)).alias("distinct_keys"), F.sum("_n").alias("rows"),
-                        F.count(F.when(F.col("_n") > 1, 1)).alias("keys_repeated"),
-                        F.max("_n").alias("max_rows_per_key"))
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.count(F.lit(1)).alias("_distinct_rows"))
-        parts.append(k.crossJoin(whole).select(
+        cells = [F.col(c) for c in df.columns]
+        cells += [c.isNull() for c in cells]  # hashes skip nulls, so (null, x) and (x, null) would look alike
+        found = (df.select(*keys, F.struct(F.xxhash64(*cells), F.hash(*cells)).alias("_row"))
+                 .groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_n"))
+                 .groupBy(*keys).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct"))
+                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
+                      F.coalesce(F.sum("_distinct"), F.lit(0)).alias("_distinct"), F.count_if(F.col("_n") > 1).alias("keys_repeated"),
+                      F.max("_n").alias("max_rows_per_key")))
+        parts.append(found.select(
             F.lit(name).alias("table_name"), F.array(*[F.lit(c) for c in keys]).alias("key_columns"),
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "distinct_keys",
-            (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_keys")).cast("bigint").alias("duplicates"),
-            (F.coalesce(F.col("rows"), F.lit(0)) - F.col("_distinct_rows")).cast("bigint").alias("exact_repeats"),
-            "keys_repeated", F.col("max_rows_per_key").cast("bigint").alias("max_rows_per_key")))
+            "rows", "distinct_keys", (F.col("rows") - F.col("distinct_keys")).alias("duplicates"),
+            (F.col("rows") - F.col("_distinct")).alias("exact_repeats"), "keys_repeated", "max_rows_per_key"))
     return _union(parts)
 
 

@@ -119,15 +119,15 @@ def growth_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    return growth_ops.cohort_retention(Inputs(spark, base).ranked)
+    return growth_ops.cohort_retention(Inputs(spark, base).master_plan)
 
 
 def retention_at_offset(spark: SparkSession, base: str, offset: int = 3, n: int = 6) -> DataFrame:
-    return growth_ops.retention_at_offset(growth_ops.cohort_retention(Inputs(spark, base).ranked), offset, n)
+    return growth_ops.retention_at_offset(growth_ops.cohort_retention(Inputs(spark, base).master_plan), offset, n)
 
 
 def cohort_matrix_12(spark: SparkSession, base: str) -> DataFrame:
-    return growth_ops.cohort_matrix(growth_ops.cohort_retention(Inputs(spark, base).ranked), 12, 12)
+    return growth_ops.cohort_matrix(growth_ops.cohort_retention(Inputs(spark, base).master_plan), 12, 12)
 
 
 # --- descriptive reports ----------------------------------------------------

@@ -115,5 +115,5 @@ def analytics_refresh(spark: SparkSession, base: str, warehouse: str | None = No
     step("segment_summary", rfm_ops.segment_summary(seg))
     ranked = growth_ops.order_rank(m)
     step("growth_decomposition", growth_ops.growth_decomposition(ranked))
-    step("cohort_retention", growth_ops.cohort_retention(ranked))
+    step("cohort_retention", growth_ops.cohort_retention(m))
     return spark.createDataFrame(steps, "step_no int, output string, rows_written bigint")

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import is_valid_order, month_text
 from ..sources.schemas import RAW_SCHEMAS
+from ..sources.warehouse import is_missing
 
 DELTA_SCHEMA = T.StructType([T.StructField("ym", T.StringType()), T.StructField("orders", T.LongType()),
                              T.StructField("gmv", T.DecimalType(20, 2))])
@@ -71,8 +72,9 @@ def result(spark: SparkSession, out: str) -> DataFrame:
     """Monthly orders and GMV: the sum of all committed deltas."""
     try:
         d = spark.read.schema(DELTA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{out}/deltas")
-    except AnalysisException:
-        # no batch has committed yet (empty sources)
+    except AnalysisException as error:
+        if not is_missing(error):  # otherwise no batch has committed yet (empty sources)
+            raise
         d = spark.createDataFrame([], DELTA_SCHEMA)
     return d.groupBy("ym").agg(F.sum("orders").cast("bigint").alias("orders"),
                                F.sum("gmv").cast("decimal(20,2)").alias("gmv"))

@@ -5,7 +5,8 @@ ordinary aggregates to every person's two earliest purchases and the latest purc
 and written to a folder named by its batch id; a batch that is replayed after a failure replaces its
 folder, so a restart from the checkpoint never counts twice.  Two earliest purchases merge
 without loss, so the result is exact for any disorder and needs no watermark and no state
-that grows with time.  Each run ends by merging all folders so far into one, which later results start from.
+that grows with time.  Each run ends by merging all folders so far into one, which later results start from
+once it is committed; a merge that stops half-way is never read.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import floor_days, is_valid_order
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.warehouse import is_missing
+from ..sources.warehouse import current_version, is_missing, write_version
 
 PURCHASES = "customer_unique_id string, order_id string, ts timestamp_ntz, latest timestamp_ntz"
 
@@ -37,24 +38,20 @@ def two_earliest(rows: DataFrame) -> DataFrame:
     return kept.crossJoin(F.broadcast(latest))
 
 
-def _stored(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Folders ``key=<batch id>`` below ``path``; none yet gives no rows."""
-    schema = f"{PURCHASES}, {key} bigint"
+def merged(spark: SparkSession, out: str) -> DataFrame:
+    """The last committed merge together with the batches after it, with column ``batch``."""
+    schema = f"{PURCHASES}, batch bigint"
+    merge = current_version(spark, f"{out}/merged")
+    last = int(merge["note"]) if merge else -1
     try:
-        return spark.read.schema(schema).parquet(path)
+        new = spark.read.schema(schema).parquet(f"{out}/batches").where(F.col("batch") > last)
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        return spark.createDataFrame([], schema)
-
-
-def merged(spark: SparkSession, out: str) -> DataFrame:
-    """The last merge together with the batches after it, with column ``batch``."""
-    merges = _stored(spark, f"{out}/merged", "upto")
-    last = merges.agg(F.max("upto")).first()[0]
-    last = -1 if last is None else last
-    new = _stored(spark, f"{out}/batches", "batch").where(F.col("batch") > last)
-    return merges.where(F.col("upto") == last).withColumnRenamed("upto", "batch").unionByName(new)
+        new = spark.createDataFrame([], schema)
+    if merge is None:
+        return new
+    return new.unionByName(spark.read.schema(PURCHASES).parquet(merge["path"]).withColumn("batch", F.lit(last).cast("bigint")))
 
 
 def run(spark: SparkSession, orders_path: str, customers: DataFrame, out: str,
@@ -72,7 +69,7 @@ def run(spark: SparkSession, orders_path: str, customers: DataFrame, out: str,
     rows = merged(spark, out)
     newest, folders = rows.agg(F.max("batch"), F.countDistinct("batch")).first()
     if folders > 1:
-        two_earliest(rows).write.mode("overwrite").parquet(f"{out}/merged/upto={newest}")
+        write_version(two_earliest(rows), f"{out}/merged", note=str(newest))
 
 
 def result(spark: SparkSession, out: str, window_days: int = 30) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from retail_insight.operators.master import build_orders_master
 from retail_insight.plans import jobs, modeling, pipeline
-from retail_insight.plans.upsert import apply_batches
+from retail_insight.plans.upsert import apply_batches, merge_batch, month_paths, read_master
 from retail_insight.sources.tables import read_raw
 from retail_insight.sources.warehouse import commit_log, read_current, write_version
 from retail_insight.streaming import monthly_gmv, repeat_window
@@ -117,7 +118,46 @@ def test_upsert_batches_equal_rebuild(spark, tmp_path, data_root):
     older["order_reviews"] = t["order_reviews"].limit(0)
     loc = str(tmp_path / "m")
     apply_batches(spark, loc, [(1, older)])
-    assert read_current(spark, loc).count() == 0
+    assert read_master(spark, loc).count() == 0
     final = apply_batches(spark, loc, [(1, older), (2, t), (2, t)])
     want = jobs.orders_master(spark, base).select(*final.columns)
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+
+
+def test_batch_rewrites_only_the_months_it_touches(spark, tmp_path, data_root):
+    """One order is corrected into another month, one is cancelled; all other months keep their files."""
+    base, loc = data_dir("sf0.001"), str(tmp_path / "m")
+    t = {n: read_raw(spark, base, n) for n in ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")}
+    merge_batch(spark, loc, t, 1)
+    before, rows = month_paths(spark, loc), read_master(spark, loc)
+    picked = {r["ym"]: r["order_id"] for r in rows.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("ym")).agg(
+        F.min("order_id").alias("order_id")).collect()}
+    moved, gone = picked["2018-03"], picked["2018-05"]
+    orders = t["shop_orders"].withColumn("order_purchase_timestamp", F.when(
+        F.col("order_id") == moved, F.lit("2018-04-02 10:00:00").cast("timestamp_ntz")).otherwise(F.col("order_purchase_timestamp"))).withColumn(
+        "order_status", F.when(F.col("order_id") == gone, "canceled").otherwise(F.col("order_status")))
+    changed = merge_batch(spark, loc, t | {"shop_orders": orders.where(F.col("order_id").isin(moved, gone))}, 2)
+    after = month_paths(spark, loc)
+    assert changed == ["2018-03", "2018-04", "2018-05"] == sorted(m for m in before.keys() | after.keys() if before.get(m) != after.get(m))
+    want = build_orders_master(orders, *(t[n] for n in ("customers", "order_items", "order_payments", "order_reviews")))
+    got = read_master(spark, loc)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_half_written_merge_is_not_read(spark, tmp_path, data_root):
+    base = data_dir("sf0.001")
+    orders_dir, out = str(tmp_path / "orders"), str(tmp_path / "out")
+    _split_files(spark, f"{base}/shop_orders.parquet", orders_dir, 3)
+    repeat_window.run(spark, orders_dir, read_raw(spark, base, "customers"), out, max_files_per_trigger=1)
+    want = repeat_window.result(spark, out).collect()
+    log = f"{out}/merged/_commits"
+    os.rename(log, f"{out}/not_committed")  # as if the merge had stopped before its commit
+    repeat_window.merged(spark, out).limit(1).drop("batch").write.parquet(f"{out}/merged/data-half")
+    assert sorted(repeat_window.result(spark, out).collect()) == sorted(want)
+
+
+def test_unreadable_deltas_are_no_empty_result(spark, tmp_path):
+    (tmp_path / "deltas").mkdir()
+    (tmp_path / "deltas" / "part.parquet").write_bytes(b"made up for the test: no parquet file")
+    with pytest.raises(Exception):
+        monthly_gmv.result(spark, str(tmp_path)).collect()
