@@ -118,7 +118,8 @@ def feature_counts(docs: DataFrame, text: str, n: int) -> np.ndarray:
         return pa.table({"counts": [zlib.compress(merged(table.column("counts").to_pylist()), 1)]})
 
     parts = docs.select(F.col(quoted(text)).cast("binary").alias("text")).mapInArrow(count, "counts binary")
-    parts = parts.withColumn("part", F.spark_partition_id() % 16).groupBy("part").applyInArrow(merge, "counts binary")
+    for groups in (16, 1):  # merged in two steps, so that only one table reaches the driver
+        parts = parts.withColumn("part", F.spark_partition_id() % groups).groupBy("part").applyInArrow(merge, "counts binary")
     return merged([r["counts"] for r in parts.collect()])
 
 
