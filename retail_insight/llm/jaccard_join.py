@@ -140,14 +140,18 @@ def sketch(features: np.ndarray) -> np.ndarray:
 
 def likely_forest(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
     """For each set the smallest index it is connected to by pairs that may be similar, judged by size and bitmap."""
-    group = np.arange(len(sizes))
-    for i in range(1, len(sizes)):
-        differing = np.bitwise_count((sketches[:i] ^ sketches[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-        differing = np.maximum(differing, np.abs(sizes[:i] - sizes[i]))
-        labels = np.unique(group[:i][(100 + percent) * differing <= (100 - percent) * (sizes[:i] + sizes[i])])
-        if len(labels):
-            group[np.isin(group, labels)] = labels[0]
-            group[i] = labels[0]
+    group, rest = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(rest):
+        root, rest = rest[0], rest[1:]
+        reached = [root]
+        while reached and len(rest):  # a group of near copies is done after its first member
+            i = reached.pop()
+            differing = np.bitwise_count((sketches[rest] ^ sketches[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            differing = np.maximum(differing, np.abs(sizes[rest] - sizes[i]))
+            near = (100 + percent) * differing <= (100 - percent) * (sizes[rest] + sizes[i])
+            group[rest[near]] = root
+            reached += rest[near].tolist()
+            rest = rest[~near]
     return group
 
 
