@@ -38,6 +38,11 @@ def is_valid_order(status: str | Column = "order_status",
         col(purchase_ts) >= F.lit(ANALYSIS_START).cast("timestamp_ntz"))
 
 
+def display_label(name: str | Column) -> Column:
+    """A stored name as people read it: every '_' becomes a blank."""
+    return F.translate(col(name), "_", " ")
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as double, null when den is zero or null."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

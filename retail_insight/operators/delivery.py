@@ -1,11 +1,15 @@
-"""Where late deliveries come from: the route from seller to buyer and the distance between them."""
+"""Where late deliveries come from: the route from seller to buyer, the distance between them, and the buyer's area."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.columns import MICROS_PER_DAY, ratio
+from ..functions.columns import MICROS_PER_DAY, mean_of_flag, ratio
 from .master import GEOLOCATION_IN_BOX_SQL, ORDERS_MASTER_SQL, geolocation_in_box
 from .stats import chi_square
 
@@ -47,6 +51,47 @@ def late_cause_by_lane(master: DataFrame, orders: DataFrame, items: DataFrame, s
         _mean_days("handed", "delivered").alias("transport_days"))
 
 
+def buyer_zips(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """(order_id, buyer_zip), one row per order."""
+    return (orders.select("order_id", "customer_id").join(customers.select("customer_id", "customer_zip_code_prefix"), "customer_id")
+            .groupBy("order_id").agg(F.min("customer_zip_code_prefix").alias("buyer_zip")))
+
+
+def clean_name(name: str | None) -> str | None:
+    """Lower case, no accents, single blanks; None if nothing is left."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", (name or "").lower()) if not unicodedata.category(c).startswith("M"))
+    return " ".join(plain.split()) or None
+
+
+@F.pandas_udf(T.StringType())
+def _clean_names(names: pd.Series) -> pd.Series:
+    return names.map(clean_name)
+
+
+def zip_areas(geolocation: DataFrame) -> DataFrame:
+    """(zip, lat, lng, city): mean position and most frequent cleaned city name of a zip area's rows inside the country.
+
+    Rows are folded to one per area and spelling first, so names are cleaned once and a crowded area costs no more.
+    """
+    spellings = geolocation_in_box(geolocation).groupBy(F.col("geolocation_zip_code_prefix").alias("zip"), "geolocation_city").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("geolocation_lat").alias("lat"), F.sum("geolocation_lng").alias("lng"))
+    names = spellings.groupBy("zip", _clean_names("geolocation_city").alias("city")).agg(*[F.sum(c).alias(c) for c in ("n", "lat", "lng")])
+    return names.groupBy("zip").agg(
+        ratio(F.sum("lat"), F.sum("n")).alias("lat"), ratio(F.sum("lng"), F.sum("n")).alias("lng"),
+        F.min(F.when(F.col("city").isNotNull(), F.struct((-F.col("n")).alias("less"), "city"))).alias("most")).select(
+        "zip", "lat", "lng", F.col("most.city").alias("city"))
+
+
+def delivery_map(master: DataFrame, orders: DataFrame, customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Per buyer zip area: position, city, orders, persons, GMV and late rate; orders without a zip are left out."""
+    demand = (master.select("order_id", "customer_unique_id", "total_value", "is_late").join(buyer_zips(orders, customers), "order_id")
+              .where(F.col("buyer_zip").isNotNull()).groupBy(F.col("buyer_zip").alias("zip")).agg(
+        F.count(F.lit(1)).alias("orders"), F.countDistinct("customer_unique_id").alias("persons"),
+        F.sum("total_value").cast("decimal(20,2)").alias("gmv"), (100 * mean_of_flag("is_late")).alias("late_pct")))
+    return demand.join(zip_areas(geolocation), "zip", "left").select(
+        "zip", "lat", "lng", "city", "orders", "persons", "gmv", "late_pct")
+
+
 def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
     """Great-circle distance on a sphere; null if a coordinate is."""
     a, b = F.radians(lat1), F.radians(lat2)
@@ -61,10 +106,8 @@ def distance_late_rate(master: DataFrame, orders: DataFrame, customers: DataFram
     Zip prefixes stand at the mean position of their rows.  Orders without a position on either side form band -1,
     which the test leaves out.  Orders are folded to pairs of zip prefixes before positions are joined.
     """
-    buyer = (orders.select("order_id", "customer_id").join(customers.select("customer_id", "customer_zip_code_prefix"), "customer_id")
-             .groupBy("order_id").agg(F.min("customer_zip_code_prefix").alias("buyer_zip")))
     seller = sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("seller_zip"))
-    pairs = (master.select("order_id", "is_late", "delivery_days").join(buyer, "order_id", "left")
+    pairs = (master.select("order_id", "is_late", "delivery_days").join(buyer_zips(orders, customers), "order_id", "left")
              .join(first_lines(items), "order_id", "left").join(seller, "seller_id", "left")
              .groupBy("buyer_zip", "seller_zip").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if("is_late").alias("late"),
@@ -126,3 +169,15 @@ SELECT CAST(coalesce(floor(km / 500), -1) AS INTEGER) AS band, count(*) AS order
        avg(delivery_days) AS mean_delivery_days
 FROM d GROUP BY 1
 """
+
+DELIVERY_MAP_SQL = f"""
+WITH g AS (SELECT geolocation_zip_code_prefix AS zip, geolocation_lat, geolocation_lng,
+                  nullif(trim(regexp_replace(strip_accents(lower(geolocation_city)), '\\s+', ' ', 'g')), '') AS city FROM ({GEOLOCATION_IN_BOX_SQL}) b),
+p AS (SELECT zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM g GROUP BY 1),
+n AS (SELECT zip, city FROM g WHERE city IS NOT NULL GROUP BY zip, city QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, city) = 1),
+d AS (SELECT c.customer_zip_code_prefix AS zip, count(*) AS orders, count(DISTINCT m.customer_unique_id) AS persons,
+             CAST(sum(m.total_value) AS DECIMAL(20,2)) AS gmv, 100.0 * avg(m.is_late::INT) AS late_pct
+      FROM ({ORDERS_MASTER_SQL}) m JOIN shop_orders o USING (order_id) JOIN customers c ON c.customer_id = o.customer_id
+      WHERE c.customer_zip_code_prefix IS NOT NULL GROUP BY 1)
+SELECT d.zip, p.lat, p.lng, n.city, d.orders, d.persons, d.gmv, d.late_pct FROM d LEFT JOIN p USING (zip) LEFT JOIN n USING (zip)
+"""

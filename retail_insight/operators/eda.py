@@ -148,6 +148,12 @@ def category_line_counts(items: DataFrame, products: DataFrame, category_names:
     return _ranked_top(g, [F.col("lines").desc(), F.col("category").asc()], n, ["category", "lines"])
 
 
+def with_category(lines: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Add the English category of each line's product, 'unknown' where there is none."""
+    return (lines.join(product_categories(products, category_names), "product_id", "left")
+            .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+
+
 def master_lines(master: DataFrame, items: DataFrame, products: DataFrame,
                  category_names: DataFrame) -> DataFrame:
     """Per (order, product) of valid orders: lines, line value and English category.
@@ -159,9 +165,7 @@ def master_lines(master: DataFrame, items: DataFrame, products: DataFrame,
              .groupBy("order_id", "product_id")
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.sum(F.col("price") + F.col("freight_value")).alias("line_value")))
-    cats = product_categories(products, category_names)
-    return (lines.join(cats, "product_id", "left")
-            .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+    return with_category(lines, products, category_names)
 
 
 def category_gmv(master: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame,

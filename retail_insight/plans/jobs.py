@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import delivery as delivery_ops
 from ..operators import eda as eda_ops
+from ..operators import fulfilment as fulfilment_ops
 from ..operators import growth as growth_ops
 from ..operators import hypotheses as hyp_ops
 from ..operators import master as master_ops
@@ -427,3 +428,18 @@ def next_category_recommendation(spark: SparkSession, base: str) -> DataFrame:
     t = i.raw
     return profile_ops.next_category_recommendation(materialize(profile_ops.held_categories(
         profile_ops.person_categories(i.master, t.order_items, t.products, t.category_names))))
+
+
+def delivery_map(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return delivery_ops.delivery_map(i.master_plan, i.raw.shop_orders, i.raw.customers, i.raw.geolocation)
+
+
+def fulfilment_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return fulfilment_ops.fulfilment_backlog(RawTables(spark, base).shop_orders)
+
+
+def cancellation_sources(spark: SparkSession, base: str) -> DataFrame:
+    t = RawTables(spark, base)
+    counts = materialize(fulfilment_ops.cancellation_counts(t.shop_orders, t.order_items, t.products, t.category_names))
+    return fulfilment_ops.cancellation_sources(counts, t.shop_orders, t.order_items)

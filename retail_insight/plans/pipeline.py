@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import cube as cube_ops
 from ..operators import growth as growth_ops
 from ..operators import master as master_ops
 from ..operators import quality as quality_ops
@@ -18,6 +19,7 @@ from ..operators import rfm as rfm_ops
 from ..sources.schemas import LOAD_ORDER, RAW_SCHEMAS
 from ..sources.tables import read_raw, table_path
 from ..sources.warehouse import is_missing, read_current, table_location, warehouse_location, write_version
+from .reuse import materialize
 
 
 class ValidationFailed(RuntimeError):
@@ -86,6 +88,14 @@ def rfm_segments(spark: SparkSession, base: str, warehouse: str | None = None) -
     return store(spark, rfm_ops.rfm_segments(rfm_ops.rfm_base(m)), "customer_segments", warehouse)
 
 
+def sales_cube(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Store the sales cube for the dashboard."""
+    t = {n: read_raw(spark, base, n) for n in RAW_SCHEMAS}
+    m = materialize(master_ops.build_orders_master(t["shop_orders"], t["customers"], t["order_items"],
+                                                   t["order_payments"], t["order_reviews"]))
+    return store(spark, cube_ops.sales_cube(m, t["order_items"], t["products"], t["category_names"]), "sales_cube", warehouse)
+
+
 def analytics_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
                       min_rows: dict[str, int] | int = 1) -> DataFrame:
     """Validate, then rebuild the cleaned tables, master, segments and report tables in order.
