@@ -1,6 +1,8 @@
 """Stored outputs (replace, gate, restart) and the two streams against their batch results."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from compare import data_dir
 from retail_insight.operators.master import build_orders_master
 from retail_insight.plans import jobs, modeling, pipeline
 from retail_insight.plans.upsert import apply_batches, merge_batch, month_paths, read_master
+from retail_insight.sources.schemas import RAW_SCHEMAS
 from retail_insight.sources.tables import read_raw
 from retail_insight.sources.warehouse import commit_log, read_current, write_version
 from retail_insight.streaming import monthly_gmv, repeat_window
@@ -161,3 +164,25 @@ def test_unreadable_deltas_are_no_empty_result(spark, tmp_path):
     (tmp_path / "deltas" / "part.parquet").write_bytes(b"made up for the test: no parquet file")
     with pytest.raises(Exception):
         monthly_gmv.result(spark, str(tmp_path)).collect()
+
+
+def test_lines_count_only_within_the_lateness_of_a_feed(spark, tmp_path):
+    """Orders on day 0; their lines after one hour and after nine days, when only a feed without a bound still waits."""
+    bought = dt.datetime(2018, 3, 1)
+    blank = lambda name, **given: spark.createDataFrame([tuple(given.get(f.name) for f in RAW_SCHEMAS[name])], RAW_SCHEMAS[name])
+    line = lambda order, item: blank("order_items", order_id=order, order_item_id=item, price=Decimal("1.00"), freight_value=Decimal("0.50"))
+    order = lambda key: blank("shop_orders", order_id=key, order_status="delivered", order_purchase_timestamp=bought)
+    files = [("orders", order("a"), 0), ("items", line("a", 1), 1), ("orders", order("b"), 5 * 24), ("items", line("b", 1), 5 * 24),
+             ("orders", order("c"), 9 * 24), ("items", line("a", 2), 9 * 24)]
+    for n, (side, rows, hours) in enumerate(files):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{side}-{n}"))
+        (part,) = (tmp_path / f"{side}-{n}").glob("*.parquet")
+        (tmp_path / side).mkdir(exist_ok=True)
+        part.rename(tmp_path / side / f"{n}.parquet")
+        os.utime(tmp_path / side / f"{n}.parquet", (1.6e9 + 3600 * hours,) * 2)
+    for lateness, gmv in ((None, "4.50"), ("2 days", "3.00")):
+        out = str(tmp_path / f"out-{lateness}")
+        monthly_gmv.run(spark, str(tmp_path / "orders"), str(tmp_path / "items"), out, max_files_per_trigger=1, lateness=lateness)
+        assert [tuple(r) for r in monthly_gmv.result(spark, out).collect()] == [("2018-03", 3, Decimal(gmv))]
+        state = [f for f in (tmp_path / f"out-{lateness}" / "checkpoint" / "state").rglob("*") if f.suffix in (".zip", ".changelog")]
+        assert state, "state is kept in RocksDB"
