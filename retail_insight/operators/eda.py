@@ -8,7 +8,7 @@ join; shares use a one-row total cross-joined to the grouped result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import floor_days, mean_of_flag, month_text, ratio
@@ -44,24 +44,51 @@ def business_overview(master: DataFrame) -> DataFrame:
         (F.col("gmv").cast("double") / USD_RATE).alias("gmv_usd"))
 
 
-def dashboard_kpis(master: DataFrame) -> DataFrame:
+def order_facts(master: DataFrame) -> DataFrame:
+    """Everything about orders that adds up, per month, state, score and lateness: a table of a few thousand rows.
+
+    The reports by month, state and score, and their totals, are sums of these rows, so the master is read once for all.
+    """
+    return master.groupBy(month_text("order_purchase_timestamp").alias("ym"), "customer_state", "review_score", "is_late").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_value").alias("gmv"),
+        F.sum("delivery_days").alias("days"), F.count("delivery_days").alias("timed"))
+
+
+def person_facts(master: DataFrame) -> DataFrame:
+    """Persons with orders per month, and of these those who ever bought twice; the row without a month counts all persons."""
+    months = F.collect_set(month_text("order_purchase_timestamp"))
+    per_person = (master.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.array_append(months, F.lit(None)).alias("months")))
+    return per_person.select("n", F.explode("months").alias("ym")).groupBy("ym").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(F.col("n") >= 2).alias("repeat_persons"))
+
+
+def _late_rate() -> Column:
+    return ratio(F.sum(F.when(F.col("is_late"), F.col("orders")).otherwise(0)), F.sum("orders"))
+
+
+def _mean_score() -> Column:
+    """Mean review score of the reviewed orders."""
+    scored = F.when(F.col("review_score") > 0, F.col("orders"))
+    return ratio(F.sum(scored * F.col("review_score")), F.sum(scored))
+
+
+def _share_of_orders() -> Column:
+    """Share of all orders of a report that has one row per state or score."""
+    return ratio("orders", F.sum("orders").over(Window.partitionBy()))
+
+
+def dashboard_kpis(facts: DataFrame, persons: DataFrame) -> DataFrame:
     """Dashboard KPI block: GMV, orders, persons, AOV, repeat rate, delivery, late rate, score, months."""
-    totals = master.agg(
-        F.sum("total_value").cast("decimal(20,2)").alias("gmv"),
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
-        (100 * mean_of_flag("is_late")).alias("late_rate_pct"),
-        F.avg(F.when(F.col("review_score") > 0, F.col("review_score"))).alias("avg_score"),
-        month_text(F.min("order_purchase_timestamp")).alias("first_month"),
-        month_text(F.max("order_purchase_timestamp")).alias("last_month"))
-    freq = (master.where(F.col("customer_unique_id").isNotNull())
-            .groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("f")))
-    persons = freq.agg(F.count(F.lit(1)).alias("persons"),
-                       F.count(F.when(F.col("f") >= 2, 1)).alias("_rep"))
-    j = totals.crossJoin(persons)
-    return j.select("gmv", "orders", "persons", ratio("gmv", "orders").alias("aov"),
-                    (100 * ratio("_rep", "persons")).alias("repeat_rate_pct"),
-                    "avg_delivery_days", "late_rate_pct", "avg_score", "first_month", "last_month")
+    totals = facts.agg(
+        F.sum("gmv").cast("decimal(20,2)").alias("gmv"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        ratio(F.sum("days"), F.sum("timed")).alias("avg_delivery_days"), (100 * _late_rate()).alias("late_rate_pct"),
+        _mean_score().alias("avg_score"), F.min("ym").alias("first_month"), F.max("ym").alias("last_month"))
+    all_persons = persons.where(F.col("ym").isNull()).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("persons", "repeat_persons")])
+    return totals.crossJoin(all_persons).select(
+        "gmv", "orders", "persons", ratio("gmv", "orders").alias("aov"),
+        (100 * ratio("repeat_persons", "persons")).alias("repeat_rate_pct"),
+        "avg_delivery_days", "late_rate_pct", "avg_score", "first_month", "last_month")
 
 
 def raw_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -99,14 +126,12 @@ def order_status_distribution(orders: DataFrame) -> DataFrame:
     return g.crossJoin(total).select("order_status", "orders", ratio("orders", "_all").alias("share"))
 
 
-def monthly_trend(master: DataFrame) -> DataFrame:
+def monthly_trend(facts: DataFrame, persons: DataFrame) -> DataFrame:
     """Per month with orders: GMV, orders, persons, late rate, mean score of reviewed orders."""
-    return (master.groupBy(month_text("order_purchase_timestamp").alias("ym"))
-            .agg(F.sum("total_value").cast("decimal(20,2)").alias("gmv"),
-                 F.count(F.lit(1)).alias("orders"),
-                 F.countDistinct("customer_unique_id").alias("persons"),
-                 mean_of_flag("is_late").alias("late_rate"),
-                 F.avg(F.when(F.col("review_score") > 0, F.col("review_score"))).alias("avg_score")))
+    months = facts.groupBy("ym").agg(F.sum("gmv").cast("decimal(20,2)").alias("gmv"), F.sum("orders").alias("orders"),
+                                     _late_rate().alias("late_rate"), _mean_score().alias("avg_score"))
+    return months.join(persons.select("ym", "persons"), "ym", "left").select(
+        "ym", "gmv", "orders", F.coalesce("persons", F.lit(0)).alias("persons"), "late_rate", "avg_score")
 
 
 def monthly_orders_calendar(master: DataFrame) -> DataFrame:
@@ -201,13 +226,11 @@ def category_price_volume(master: DataFrame, items: DataFrame, products: DataFra
                        ["category", "lines", "orders", "gmv", "avg_value"])
 
 
-def state_order_counts(master: DataFrame) -> DataFrame:
+def state_order_counts(facts: DataFrame) -> DataFrame:
     """Valid orders and GMV per customer state with share of orders with a known state."""
-    m = master.where(F.col("customer_state").isNotNull())
-    g = m.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"),
-                                        F.sum("total_value").cast("decimal(20,2)").alias("gmv"))
-    total = m.agg(F.count(F.lit(1)).alias("_all"))
-    return g.crossJoin(total).select("customer_state", "orders", "gmv", ratio("orders", "_all").alias("share"))
+    states = facts.where(F.col("customer_state").isNotNull()).groupBy("customer_state").agg(
+        F.sum("orders").alias("orders"), F.sum("gmv").cast("decimal(20,2)").alias("gmv"))
+    return states.withColumn("share", _share_of_orders())
 
 
 def payment_type_totals(payments: DataFrame) -> DataFrame:
@@ -247,18 +270,16 @@ def delivery_days_histogram(master: DataFrame, lo: float = 0, hi: float = 60, bi
     return histogram(master, "delivery_days", lo, hi, bins)
 
 
-def review_score_distribution(master: DataFrame) -> DataFrame:
+def review_score_distribution(facts: DataFrame) -> DataFrame:
     """Valid orders per review score (0 = no review) with share."""
-    g = master.groupBy("review_score").agg(F.count(F.lit(1)).alias("orders"))
-    total = master.agg(F.count(F.lit(1)).alias("_all"))
-    return g.crossJoin(total).select("review_score", "orders", ratio("orders", "_all").alias("share"))
+    return facts.groupBy("review_score").agg(F.sum("orders").alias("orders")).withColumn("share", _share_of_orders())
 
 
-def score_by_lateness(master: DataFrame) -> DataFrame:
+def score_by_lateness(facts: DataFrame) -> DataFrame:
     """Reviewed valid orders: count, mean score and low-score share for on-time and late."""
-    return (master.where(F.col("review_score") > 0).groupBy("is_late")
-            .agg(F.count(F.lit(1)).alias("orders"), F.avg("review_score").alias("avg_score"),
-                 mean_of_flag(F.col("review_score") <= 2).alias("low_share")))
+    low = F.when(F.col("review_score") <= 2, F.col("orders")).otherwise(0)
+    return (facts.where(F.col("review_score") > 0).groupBy("is_late")
+            .agg(F.sum("orders").alias("orders"), _mean_score().alias("avg_score"), ratio(F.sum(low), F.sum("orders")).alias("low_share")))
 
 
 def promo_month_comparison(master: DataFrame, promo_ym: str = PROMO_MONTH) -> DataFrame:

@@ -134,11 +134,12 @@ def cohort_matrix_12(spark: SparkSession, base: str) -> DataFrame:
 # --- descriptive reports ----------------------------------------------------
 
 def business_overview(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.business_overview(Inputs(spark, base).master_plan)
+    return eda_ops.business_overview(Inputs(spark, base).master)
 
 
 def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.dashboard_kpis(Inputs(spark, base).master_plan)
+    i = Inputs(spark, base)
+    return eda_ops.dashboard_kpis(eda_ops.order_facts(i.master), eda_ops.person_facts(i.master))
 
 
 def raw_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +156,8 @@ def monthly_orders_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.monthly_trend(Inputs(spark, base).master_plan)
+    i = Inputs(spark, base)
+    return eda_ops.monthly_trend(eda_ops.order_facts(i.master), eda_ops.person_facts(i.master))
 
 
 def top_months(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
@@ -180,7 +182,7 @@ def category_price_volume(spark: SparkSession, base: str, min_lines: int = 200,
 
 
 def state_order_counts(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.state_order_counts(Inputs(spark, base).master_plan)
+    return eda_ops.state_order_counts(eda_ops.order_facts(Inputs(spark, base).master_plan))
 
 
 def payment_type_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -196,11 +198,11 @@ def delivery_days_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_score_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.review_score_distribution(Inputs(spark, base).master_plan)
+    return eda_ops.review_score_distribution(eda_ops.order_facts(Inputs(spark, base).master_plan))
 
 
 def score_by_lateness(spark: SparkSession, base: str) -> DataFrame:
-    return eda_ops.score_by_lateness(Inputs(spark, base).master_plan)
+    return eda_ops.score_by_lateness(eda_ops.order_facts(Inputs(spark, base).master_plan))
 
 
 def promo_month_comparison(spark: SparkSession, base: str, promo_ym: str = eda_ops.PROMO_MONTH) -> DataFrame:
