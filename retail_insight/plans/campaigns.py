@@ -1,4 +1,4 @@
-"""Run the monthly retention campaign over the stored history."""
+"""Run the monthly retention campaign over the stored history, and review its coupon experiment."""
 
 from __future__ import annotations
 
@@ -74,3 +74,13 @@ def rolling_repeat_scoring(spark: SparkSession, base: str, days: int = 30, wareh
     return counted.join(reached, "round_start", "left").select(
         "round_start", "train_rows", "train_positives", "scored", F.coalesce("audience", F.lit(0)).alias("audience"), "returned",
         F.coalesce("audience_returned", F.lit(0)).alias("audience_returned"))
+
+
+def retention_experiment(spark: SparkSession, base: str, experiment: str = "coupon_30", cost: float = 1.0, warehouse: str | None = None) -> DataFrame:
+    """Review the 30-day coupon experiment; every person's group and result are stored as table ``experiments/<name>``."""
+    i, root = Inputs(spark, base), warehouse or warehouse_location(spark)
+    t = i.raw
+    windows = materialize(propensity.purchase_windows(i.master, i.segments, t.order_items, t.products, t.category_names))
+    location = table_location(root, f"experiments/{experiment}")
+    write_version(campaign.experiment_persons(i.master, windows, experiment), location, note="experiment")
+    return campaign.retention_experiment(read_current(spark, location), cost)
