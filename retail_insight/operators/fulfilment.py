@@ -61,7 +61,8 @@ def fulfilment_backlog(orders: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("stage").orderBy("day")  # one row per day
     total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
     open_orders, midnight = total("n"), _epoch_micros(F.date_add("day", 1).cast("timestamp_ntz"))
-    waited = (open_orders * midnight).cast("decimal(38,0)") - total("at").cast("decimal(38,0)")
+    # as decimals: a few thousand open orders times the microseconds since 1970 exceed a bigint
+    waited = (open_orders.cast("decimal(18,0)") * midnight.cast("decimal(19,0)")).cast("decimal(38,0)") - total("at").cast("decimal(38,0)")
     return calendar.join(per_day, ["day", "stage"], "left").select(
         "day", "stage", open_orders.alias("open_orders"), total("overdue").alias("overdue_orders"),
         F.try_divide(waited.cast("double") / MICROS_PER_DAY, open_orders).alias("mean_age_days"))

@@ -54,6 +54,14 @@ def test_a_backlog_by_hand(spark):
     assert fulfilment.fulfilment_backlog(orders.limit(0)).count() == 0
 
 
+def test_a_backlog_of_many_orders(spark):
+    times = ["timestamp_ntz'2018-01-01 12:00:00' AS order_purchase_timestamp", "timestamp_ntz'2018-01-02' AS order_estimated_delivery_date"]
+    never = [f"cast(null AS timestamp_ntz) AS {c}" for c in ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")]
+    orders = spark.range(20_000).selectExpr("'created' AS order_status", *times, *never)
+    got = fulfilment.fulfilment_backlog(orders).where("stage = 'approval'").collect()
+    assert [tuple(r)[2:] for r in got] == [(20_000, 0, 0.5)]
+
+
 def test_city_names():
     assert [delivery.clean_name(x) for x in (" São  PAULO ", "sao paulo", " \t", None, "D'Oeste")] == ["sao paulo", "sao paulo", None, None, "d'oeste"]
 
