@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ID_SLOTS = 1 << 26  # a million 64-bit words at most
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder below ``spark.checkpoint.dir``, which every executor reaches."""
@@ -23,6 +25,26 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def split_by_ids(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be in the only column of ``ids``, and those whose key certainly is not.
+
+    Both are whole numbers.  A bitmap of hashed ids, bounded by ``ID_SLOTS``, tells the rows apart where they lie, so that
+    a join which follows need not move the long texts of the others.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(ID_SLOTS))
+    held = ids.select(slot(ids.columns[0]).alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 as int))")).alias("_bits"))
+    marked = rows.withColumn("_slot", slot(key)).withColumn("_word", F.shiftright("_slot", 6)).join(F.broadcast(held), "_word", "left")
+    found = F.coalesce(F.getbit("_bits", (F.col("_slot") % 64).cast("int")), F.lit(0)) == 1
+    return marked.where(found).select(rows.columns), marked.where(~found).select(rows.columns)
+
+
+def without_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in the only column of ``ids``."""
+    maybe, others = split_by_ids(rows, key, ids)
+    return others.unionByName(maybe.join(ids.toDF(key), key, "left_anti").select(rows.columns))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of ``edges`` (columns ``a`` and ``b``, long); component is its smallest node.
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import connected, stored
+from .components import connected, split_by_ids, stored
 from .texts import SPACED_WORDS, Words, map_texts, mixed, quoted, sliced, windows
 
 COUNTER_BITS = 24
@@ -216,8 +216,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _candidates(nodes: DataFrame, percent: int, block: int) -> DataFrame:
     """Edges that connect all nodes which share a signature and may be similar."""
-    # dealt once; both the buckets and their members are read from this exchange
-    signed = nodes.select("node", F.explode("signatures").alias("signature")).repartition("signature")
+    # dealt once; both the buckets and their members are read from this exchange, which they can only share if the
+    # null checks of the later joins stand before it already
+    signed = nodes.where("node is not null").select("node", F.explode("signatures").alias("signature")).where(
+        "signature is not null").repartition("signature")
     buckets = signed.groupBy("signature").agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
     member = nodes.select("node", F.struct("node", "n", "sketch").alias("member"))
     pairs = buckets.where("size = 2").select("a", "b").distinct()
@@ -258,7 +260,7 @@ def _links(texts: DataFrame, clusters: DataFrame, first: DataFrame, n: int, perc
         F.ceil(F.greatest(F.count("*") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = stored(known.drop("n").join(sizes, "component").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))  # texts outside all clusters need not be moved
-    held = texts.join(members, "id").dropDuplicates(["id"])
+    held = split_by_ids(texts, "id", members.select("id"))[0].join(members, "id").dropDuplicates(["id"])
 
     def make():
         return lambda batch: [[s.tobytes() for s in shingle_sets(batch, n)]]
