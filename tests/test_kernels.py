@@ -186,3 +186,13 @@ def test_stratified_split_laws(spark):
     for label in (0, 1):
         ids = [i for i, y in rows if y == label]
         assert abs(sum(a[i] for i in ids) - 0.3 * len(ids)) <= 1
+
+
+def test_rows_of_a_group_are_not_gathered_for_its_quantiles(spark):
+    df = spark.range(1000).selectExpr("id % 2 AS g", "cast(id AS double) AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = exact_quantiles(df, "v", {"med": 0.5}, ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
