@@ -76,19 +76,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     ``items`` (sorted, distinct, without null names).  Repeated rows are kept
     and judged one by one.
     """
-    found = docs.select(F.struct(*[F.col(quoted(c)) for c in (docs.columns if carry is None else carry)]).alias("row"),
-                        F.col(quoted(text)).alias("text"), F.array().cast(f"array<{HIT}>").alias("hits"),
-                        F.array().cast("array<string>").alias("items"))
+    carry = docs.columns if carry is None else carry
+    at, beside = (("row", text), []) if text in carry else ("text", ["text"])
+    found = docs.select(F.struct(*[F.col(quoted(c)) for c in carry]).alias("row"), *[F.col(quoted(text)).alias(c) for c in beside],
+                        F.array().cast(f"array<{HIT}>").alias("hits"), F.array().cast("array<string>").alias("items"))
     blocks = _blocks(benchmark, item, item_text, block_bytes)
     for left, block in zip(range(len(blocks) - 1, -1, -1), blocks):
         def make(block=block):
             windows = WindowSet(block.value, n)
             return lambda texts: _search(texts, windows)
 
-        here = map_texts(found, make, f"n_words bigint, hits array<{HIT}>, items array<string>", "text",
-                         ["row", "hits", "items"] + ["text"] * (left > 0))
+        here = map_texts(found, make, f"n_words bigint, hits array<{HIT}>, items array<string>", at,
+                         ["row", "hits", "items"] + beside * (left > 0))
         found = here.select("row.*", F.col("found").alias("new")).select(
-            "row", *["text"] * (left > 0), "new.n_words", F.concat("hits", "new.hits").alias("hits"),
+            "row", *beside * (left > 0), "new.n_words", F.concat("hits", "new.hits").alias("hits"),
             F.concat("items", "new.items").alias("items"))
     hits = F.array_sort("hits")
     return found.select("row", "n_words", _words_within(hits).alias("n_hit"), hits.alias("hits"),

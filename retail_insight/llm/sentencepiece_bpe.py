@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from itertools import chain
 from struct import pack
 
 import numpy as np
@@ -23,12 +24,14 @@ from .texts import map_texts
 BLANK = "▁"
 MARKS = ".,;:!?#$%&*\"')"
 DEPTH = 16  # characters by which suffixes are sorted; no piece is longer
+UNITS = 1 << 14  # strings encoded at once; their index takes about 20 MB
+EDGES = 1 << 16  # edges held as Python numbers at once
 
 
 class PieceModel:
     """A SentencePiece byte-pair model, encoded and decoded through an index of the text."""
 
-    def __init__(self, path: str, cached_words: int = 1 << 19):
+    def __init__(self, path: str, cached_words: int = 1 << 18):
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
@@ -140,8 +143,8 @@ class PieceModel:
             else:
                 parts.append((BLANK + word,))
         new = list({p for both in parts for p in both} - self.units.keys())
-        for k in range(0, len(new), 1 << 16):
-            self._encode_units(new[k:k + (1 << 16)])
+        for k in range(0, len(new), UNITS):
+            self._encode_units(new[k:k + UNITS])
         self.words.update((w, b"".join([self.units[p] for p in both])) for w, both in zip(words, parts))
 
     def _encode_units(self, units: list[str]) -> None:
@@ -153,7 +156,9 @@ class PieceModel:
         codes = np.array([(self.codes | unknown)[chr(p)] if p < 0xD800 or p > 0xDFFF else 0 for p in kinds], np.uint16)[back]
         came = [-1] * (len(codes) + 1)  # the piece that ends at a position
         fits, pieces = self.fits, len(self.pieces)
-        for start, end, piece in zip(*(x.tolist() for x in self._edges(codes))):
+        edges = self._edges(codes)
+        portions = (zip(*(x[k:k + EDGES].tolist() for x in edges)) for k in range(0, len(edges[0]), EDGES))
+        for start, end, piece in chain.from_iterable(portions):
             if came[end] >= 0:  # only one piece can end an encoding here
                 continue
             before = came[start]
@@ -234,7 +239,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", carry: list[st
 
         return work
 
-    return map_texts(docs, make, "ids array<int>, exact boolean", text, carry, slice_bytes=1 << 21).select("row", "found.*")
+    return map_texts(docs, make, "ids array<int>, exact boolean", text, carry).select("row", "found.*")
 
 
 def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", into: str = "text") -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Lower-cases A-Z and turns everything but ASCII letters, digits and non-ASCII characters into blanks.
@@ -29,18 +29,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def map_texts(docs: DataFrame, make: Callable[[], Callable], fields: str, text: str | Column = "text",
+def map_texts(docs: DataFrame, make: Callable[[], Callable], fields: str, text: str | tuple[str, ...] | Column = "text",
               carry: list[str] | None = None, slice_bytes: int = 1 << 20) -> DataFrame:
     """Compute columns from whole texts; returns ``row`` (the carried columns) and ``found`` (``fields``).
 
     ``make`` runs once per task and returns a function from a list of texts
     (bytes, or None for a null text) to one list or Arrow array per field.  Texts arrive
     in slices of about ``slice_bytes``; a longer text makes a slice of its own.
+    A tuple names a field within structs that are never null.  Texts that are carried anyway go to Python only once.
     Both results are structs, so no column name can clash.
     """
     carry = docs.columns if carry is None else carry
-    given = docs.select(F.struct(*[F.col(quoted(c)) for c in carry]).alias("row"),
-                        (F.col(quoted(text)) if isinstance(text, str) else text).cast("binary").alias("text"))
+    row = F.struct(*[F.col(quoted(c)) for c in carry]).alias("row")
+    path = None if isinstance(text, Column) else (text,) if isinstance(text, str) else text
+    held = _positions(docs.select(row).schema["row"].dataType, path) if path and path[0] in carry else None
+    if held is None:
+        value = F.col(".".join(map(quoted, path))) if path else text
+        given = docs.select(row, value.cast("binary").alias("text"))
+    else:
+        given = docs.select(row)
     found = StructType.fromDDL(fields)
     schema = StructType([StructField("row", given.schema["row"].dataType), StructField("found", found)])
 
@@ -48,7 +55,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable], fields: str, text:
         from pyspark.sql.pandas.types import to_arrow_type
         work = make()
         types = [to_arrow_type(f.dataType) for f in found]
-        for part in sliced(batches, "text", slice_bytes):
+        for part in sliced(batches if held is None else (_with_text(b, held) for b in batches), "text", slice_bytes):
             made = [x if isinstance(x, pa.Array) else pa.array(x, t)
                     for x, t in zip(work(part.column("text").to_pylist()), types, strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -57,6 +64,25 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable], fields: str, text:
     return given.mapInArrow(run, schema)
 
 
+def _positions(row: StructType, path: tuple[str, ...]) -> list[int] | None:
+    """Where the string at ``path`` stands in nested structs; None if it is no string."""
+    at, kind = [], row
+    for name in path:
+        if name not in kind.names:  # written in other letter case
+            return None
+        at.append(kind.names.index(name))
+        kind = kind.fields[at[-1]].dataType
+    return at if isinstance(kind, StringType) else None
+
+
+def _with_text(batch: pa.RecordBatch, held: list[int]) -> pa.RecordBatch:
+    """Add column ``text``: the bytes of a string inside column ``row``, which are not copied."""
+    values = batch.column("row")
+    for k in held:
+        values = values.field(k)
+    return pa.RecordBatch.from_arrays([batch.column("row"), values.cast(pa.binary())], ["row", "text"])
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of ``column``, one row at least."""
     for batch in batches:
